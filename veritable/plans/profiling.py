@@ -123,3 +123,82 @@ def table_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Health of every export file of the ledger, each profiled as its own table."""
     return scoring.table_health(_ledger_by_file(spark, tables_dir), by=["source_file"])
+
+
+# ---- reference SQL (DuckDB dialect, over views named after the tables)
+
+DISTINCT_EMPLOYEE_ROW_COUNTS_SQL = """
+WITH rows AS (
+  SELECT employee_id, first_name, last_name, department, job_title,
+         CASE WHEN isnan(salary) THEN NULL ELSE salary END AS salary,
+         CASE WHEN isnan(national_id) THEN NULL ELSE national_id END AS national_id,
+         tax_id, gender, licence_number, email
+  FROM employees),
+groups AS (SELECT count(*) AS n FROM rows
+  GROUP BY employee_id, first_name, last_name, department, job_title, salary, national_id, tax_id, gender,
+           licence_number, email)
+SELECT CAST(count(*) AS BIGINT) AS unique_rows,
+       CAST(coalesce(sum(CASE WHEN n >= 2 THEN n END), 0) AS BIGINT) AS total_duplicates,
+       CAST(coalesce(sum(n), 0) - count(*) AS BIGINT) AS removable_duplicates,
+       CASE WHEN sum(n) > 0 THEN (sum(n) - count(*)) * 100.0 / sum(n) END AS duplicate_percentage
+FROM groups
+"""
+
+_LEADS_COLUMNS = ["company_name", "first_name", "last_name", "lead_from", "lead_date", "email", "phone", "country"]
+
+LEADS_MISSING_PER_COLUMN_SQL = "WITH m AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS ordinal, CAST(count(*) - count({c}) AS BIGINT) AS missing_count, "
+    f"CAST(count(*) AS BIGINT) AS n FROM leads" for i, c in enumerate(_LEADS_COLUMNS)) + """)
+SELECT column_name, CAST(ordinal AS INTEGER) AS ordinal, missing_count,
+       CASE WHEN n > 0 THEN missing_count * 100.0 / n END AS missing_percentage
+FROM m
+"""
+
+LEADS_MISSING_CELLS_SQL = """
+SELECT CAST(""" + " + ".join(f"(count(*) - count({c}))" for c in _LEADS_COLUMNS) + f""" AS BIGINT) AS missing_cells,
+       CAST(count(*) * {len(_LEADS_COLUMNS)} AS BIGINT) AS total_cells,
+       CASE WHEN count(*) > 0 THEN (""" + " + ".join(f"(count(*) - count({c}))" for c in _LEADS_COLUMNS) + \
+    f""") * 100.0 / (count(*) * {len(_LEADS_COLUMNS)}) ELSE 0.0 END AS missing_percentage
+FROM leads
+"""
+
+LEADS_MISSING_RANKED_SQL = "WITH m AS (" + LEADS_MISSING_PER_COLUMN_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY missing_percentage DESC, ordinal) AS INTEGER) AS rank,
+       column_name, missing_count, missing_percentage
+FROM m WHERE missing_count > 0
+"""
+
+EMPLOYEE_NUMERIC_STATS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, CAST(count(v) AS BIGINT) AS value_count, avg(v) AS mean,
+       quantile_cont(v, 0.5) AS median, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
+FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM employees)""" for c in ["salary", "national_id"])
+
+_LEDGER_TEXT_COLUMNS = ["transaction_id", "account_number", "transaction_type", "transaction_date", "status",
+                        "value_date", "account_ref", "source_file"]
+
+LEDGER_DISTINCT_VALUES_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values FROM transactions"
+     for c in _LEDGER_TEXT_COLUMNS] +
+    ["SELECT 'amount', CAST(count(DISTINCT CASE WHEN isnan(amount) THEN NULL ELSE amount END) AS BIGINT) "
+     "FROM transactions",
+     "SELECT 'loaded_at', CAST(count(DISTINCT loaded_at) AS BIGINT) FROM transactions"])
+
+LEADS_REPEATED_VALUES_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM leads WHERE {c} IS NOT NULL" for c in _LEADS_COLUMNS) + """),
+n AS (SELECT count(*) AS n FROM leads)
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS occurrences,
+       round(count(*) * 100.0 / (SELECT n FROM n), 2) AS percentage
+FROM v GROUP BY column_name, value HAVING count(*) >= 2
+"""
+
+LEADS_REPEATED_VALUE_SUMMARY_SQL = "WITH r AS (" + LEADS_REPEATED_VALUES_SQL + """)
+SELECT column_name, CAST(count(*) AS BIGINT) AS repeated_values, CAST(sum(occurrences) AS BIGINT) AS rows_covered,
+       round(sum(occurrences) * 100.0 / (SELECT count(*) FROM leads), 2) AS percentage
+FROM r GROUP BY column_name
+"""
+
+LEDGER_IDENTICAL_COLUMN_PAIRS_SQL = """
+SELECT 'transaction_date' AS column_a, 'value_date' AS column_b, 5 AS ordinal_a, 7 AS ordinal_b
+FROM transactions
+HAVING count(*) > 0 AND count(*) = count_if(transaction_date IS NOT DISTINCT FROM value_date)
+"""
