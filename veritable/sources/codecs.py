@@ -321,6 +321,20 @@ def write_xlsx(header: list[str], sheets_rows: list[list[list]]) -> bytes:
     return buf.getvalue()
 
 
+def write_xlsx_from_parts(path: str, sheet_parts: list[str]) -> None:
+    """Write a workbook whose sheets are finished sheet XML files, streamed into the archive."""
+    import shutil
+
+    placeholder = write_xlsx([], [[] for _ in sheet_parts])
+    with zipfile.ZipFile(io.BytesIO(placeholder)) as src, zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as z:
+        for item in src.infolist():
+            if not item.filename.startswith("xl/worksheets/"):
+                z.writestr(item, src.read(item))
+        for i, part in enumerate(sheet_parts):
+            with open(part, "rb") as fh, z.open(f"xl/worksheets/sheet{i + 1}.xml", "w", force_zip64=True) as dst:
+                shutil.copyfileobj(fh, dst, 1 << 20)
+
+
 def docx_paragraphs(data: bytes) -> list[str]:
     """Paragraph texts of a DOCX document in order, empty paragraphs included."""
     try:
