@@ -26,9 +26,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):

@@ -195,16 +195,17 @@ def column_cardinality(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return drop_group_key(out, by)
 
 
-def approx_column_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_column_cardinality(df: DataFrame, lg_config_k: int = 14, exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-missing values per column.
 
-    Pass 1 is one HyperLogLog++ aggregate over all columns (no shuffle of data). Columns
-    whose estimate is under ``exact_below`` are then recounted exactly from the value-count
-    frame restricted to those columns, which is cheap because they hold few values; so small
-    cardinalities are exact and large ones carry the sketch's relative error.
+    Pass 1 is one aggregate of mergeable HLL sketches (``hll_sketch_agg``, 2^lg_config_k
+    buckets, about 0.8% standard error at the default) over all columns, with no shuffle of
+    data. Columns whose estimate is under ``exact_below`` are then recounted exactly from the
+    value-count frame restricted to those columns, which is cheap because they hold few
+    values; so small cardinalities are exact and large ones carry the sketch's error.
     """
     fields = df.schema.fields
-    est = df.agg(*[F.approx_count_distinct(as_text_nan(f), rsd).alias(f"_a{i}")
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(as_text_nan(f), lg_config_k)).alias(f"_a{i}")
                    for i, f in enumerate(fields)])
     cells = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"_a{i}").cast("long").alias("approx_distinct"))
              for i, f in enumerate(fields)]

@@ -45,7 +45,9 @@ def with_group_index(df: DataFrame, group: str) -> DataFrame:
     tagged = df.withColumn(_GROUP, col(group)).withColumn(_PART, F.spark_partition_id())
     schema = T.StructType(tagged.schema.fields + [T.StructField(_LOCAL, T.LongType())])
     indexed = tagged.mapInPandas(_local_index(tagged.columns), schema)
-    counts = tagged.groupBy(_GROUP, _PART).agg(F.count(F.lit(1)).alias("_n"))
+    # Counts come from the indexed rows themselves: both branches then run the very same plan,
+    # so every row lands in the same partition in both (a column-pruned copy could not promise that).
+    counts = indexed.groupBy(_GROUP, _PART).agg((F.max(_LOCAL) + 1).alias("_n"))
     before = Window.partitionBy(_GROUP).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_GROUP, _PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     o = offsets.withColumnRenamed(_GROUP, "_og").withColumnRenamed(_PART, "_op")
