@@ -71,20 +71,21 @@ def numeric_fill_columns(df: DataFrame) -> list[str]:
 
 
 def fill_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Fill missing numeric cells with the column's exact median; filled columns become double."""
+    """Fill missing numeric cells with the column's exact median; filled columns become double.
+
+    Medians come from the bounded-memory exact quantile search, one number per column.
+    """
     names = list(columns) if columns is not None else numeric_fill_columns(df)
     if not names:
         return df
-    types = {f.name: f.dataType for f in df.schema.fields}
-    medians = df.agg(F.struct(*[F.median(nan_as_null(n, types[n]).cast("double")).alias(f"m{i}")
-                                for i, n in enumerate(names)]).alias("m"))
-    scalar = medians.scalar()
+    from veritable.operators.quantiles import exact_quantiles
+
+    medians = exact_quantiles(df, names, [0.5])
     out = []
     for f in df.schema.fields:
         if f.name in names:
-            i = names.index(f.name)
-            out.append(F.coalesce(nan_as_null(f.name, f.dataType).cast("double"),
-                                  scalar.getField(f"m{i}")).alias(f.name))
+            fill = F.lit(medians[f.name][0.5]).cast("double")
+            out.append(F.coalesce(nan_as_null(f.name, f.dataType).cast("double"), fill).alias(f.name))
         else:
             out.append(col(f.name))
     return df.select(out)

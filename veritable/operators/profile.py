@@ -127,23 +127,40 @@ def numeric_stats(df: DataFrame, by: Sequence[str] = (), approx: bool = False,
                   accuracy: int = 10000) -> DataFrame:
     """Count, mean, median, sample standard deviation, min and max per numeric column.
 
-    Missing (NULL or NaN) values are skipped. The median is exact and interpolated; with
-    ``approx=True`` it is ``percentile_approx`` with the given accuracy.
+    Missing (NULL or NaN) values are skipped. The median is exact and interpolated: over the
+    whole table it comes from :func:`veritable.operators.quantiles.exact_quantiles` (bounded
+    memory); per group (``by``) from Spark's ``median``. With ``approx=True`` it is
+    ``percentile_approx`` at the given accuracy.
     """
     fields = [f for f in data_fields(df, by) if type_class(f.dataType) == "numeric"]
+    if not fields:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, value_count bigint, mean double, median double, "
+                "stddev double, min double, max double")
+    exact_global = not by and not approx
     exprs: list[Column] = []
     for i, f in enumerate(fields):
         v = nan_as_null(f.name, f.dataType).cast("double")
-        med = F.percentile_approx(v, 0.5, accuracy) if approx else F.median(v)
+        if approx:
+            med = F.percentile_approx(v, 0.5, accuracy).cast("double")
+        elif exact_global:
+            med = F.lit(None).cast("double")
+        else:
+            med = F.median(v)
         exprs += [F.count(v).alias(f"_c{i}"), F.avg(v).alias(f"_a{i}"), med.alias(f"_md{i}"),
                   F.stddev_samp(v).alias(f"_s{i}"), F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
-    if not fields:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, value_count bigint, mean double, median double, "
-                "stddev double, min double, max double")
-    agg = group_agg(df, by, *exprs)
+    if exact_global:
+        from veritable.operators.quantiles import exact_quantiles
+
+        medians = exact_quantiles(df, [f.name for f in fields], [0.5])
+        agg = group_agg(df, by, *exprs).select(
+            "*", *[F.lit(medians[f.name][0.5]).cast("double").alias(f"_mx{i}") for i, f in enumerate(fields)])
+        median_col = "_mx"
+    else:
+        agg = group_agg(df, by, *exprs)
+        median_col = "_md"
     cells = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"_c{i}").cast("long").alias("value_count"),
-                      F.col(f"_a{i}").alias("mean"), F.col(f"_md{i}").cast("double").alias("median"),
+                      F.col(f"_a{i}").alias("mean"), F.col(f"{median_col}{i}").cast("double").alias("median"),
                       F.col(f"_s{i}").alias("stddev"), F.col(f"_lo{i}").alias("min"),
                       F.col(f"_hi{i}").alias("max"))
              for i, f in enumerate(fields)]

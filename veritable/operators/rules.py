@@ -25,18 +25,26 @@ def _numeric_fields(df: DataFrame, columns: Sequence[str] | None) -> list[T.Stru
 
 
 def outlier_values(df: DataFrame, columns: Sequence[str] | None = None, k: float = 1.5) -> DataFrame:
-    """Per numeric column: quartiles (linear interpolation), Tukey fences and values outside them."""
+    """Per numeric column: quartiles (linear interpolation), Tukey fences and values outside them.
+
+    Quartiles come from the bounded-memory exact quantile search; one more pass counts outliers.
+    """
+    from veritable.operators.quantiles import exact_quantiles
+
     fields = _numeric_fields(df, columns)
-    quart = df.agg(*[F.percentile(nan_as_null(f.name, f.dataType).cast("double"),
-                                  F.array(F.lit(0.25), F.lit(0.75))).alias(f"q{i}") for i, f in enumerate(fields)])
-    fences = quart.select(F.struct(*[F.col(f"q{i}") for i in range(len(fields))]).alias("s")).scalar()
+    quartiles = exact_quantiles(df, [f.name for f in fields], [0.25, 0.75])
     exprs = []
     for i, f in enumerate(fields):
         v = nan_as_null(f.name, f.dataType).cast("double")
-        q1, q3 = fences.getField(f"q{i}")[0], fences.getField(f"q{i}")[1]
-        lo, hi = q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1)
-        exprs += [F.count(v).alias(f"n{i}"), F.count_if((v < lo) | (v > hi)).alias(f"o{i}"),
-                  q1.alias(f"a{i}"), q3.alias(f"b{i}"), lo.alias(f"l{i}"), hi.alias(f"h{i}")]
+        q1, q3 = quartiles[f.name][0.25], quartiles[f.name][0.75]
+        if q1 is None:
+            lo = hi = None
+        else:
+            lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+        exprs += [F.count(v).alias(f"n{i}"),
+                  (F.count_if((v < F.lit(lo)) | (v > F.lit(hi))) if lo is not None else F.lit(0)).alias(f"o{i}"),
+                  F.lit(q1).cast("double").alias(f"a{i}"), F.lit(q3).cast("double").alias(f"b{i}"),
+                  F.lit(lo).cast("double").alias(f"l{i}"), F.lit(hi).cast("double").alias(f"h{i}")]
     agg = df.agg(*exprs)
     cells = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").cast("long").alias("values"),
                       F.col(f"a{i}").alias("q1"), F.col(f"b{i}").alias("q3"), F.col(f"l{i}").alias("lower"),
