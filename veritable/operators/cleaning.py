@@ -191,10 +191,12 @@ def clean(df: DataFrame, steps: Sequence[str] = DEFAULT_STEPS, sparse_threshold:
 
 def cleaning_impact(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows, columns and cells removed between two versions of a table."""
-    b = before.agg(F.count(F.lit(1)).cast("long").alias("rows_before")).withColumn("_k", F.lit(0))
-    a = after.agg(F.count(F.lit(1)).cast("long").alias("rows_after")).withColumn("_k", F.lit(0))
+    from veritable.operators.common import with_row_of
+
+    b = before.agg(F.count(F.lit(1)).cast("long").alias("rows_before"))
+    a = after.agg(F.count(F.lit(1)).cast("long").alias("rows_after"))
     cb, ca = len(before.columns), len(after.columns)
-    return b.join(a, "_k").select(
+    return with_row_of(b, a).select(
         "rows_before", F.lit(cb).cast("int").alias("columns_before"), "rows_after",
         F.lit(ca).cast("int").alias("columns_after"),
         (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),

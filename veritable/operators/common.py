@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from veritable.functions.columns import col
+from veritable.functions.columns import col, quote
 
 GROUP_KEY = "_group"
 
@@ -58,3 +58,13 @@ def pct_round2(numerator: Column, denominator: Column) -> Column:
     den = denominator.cast("decimal(38,0)")
     scaled = F.floor((num * F.lit(20000) + den) / (den * F.lit(2)))
     return F.when(den > 0, (scaled.cast("double") / F.lit(100.0)))
+
+
+def with_row_of(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    The row travels as one scalar subquery (computed once), not as a join, so no cross or
+    nested-loop join appears in the plan.
+    """
+    packed = one_row.select(F.struct(*[F.col(quote(c)) for c in one_row.columns]).alias("_one")).scalar()
+    return df.select("*", packed.alias("_one")).select(*[F.col(quote(c)) for c in df.columns], "_one.*")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from veritable.functions.columns import as_text, col, is_float, missing, nan_as_null, pct
 from veritable.operators.common import (data_fields, drop_group_key, group_agg, keys,
-                                        pct_round2, stack, with_group_key)
+                                        pct_round2, stack, with_group_key, with_row_of)
 from veritable.operators.profile import value_counts
 
 PAIR_CHUNK = 256
@@ -117,33 +117,39 @@ def _pair_equal(a: T.StructField, b: T.StructField) -> Column:
     return left.eqNullSafe(right)
 
 
-def column_agreement(df: DataFrame, by: Sequence[str] = (), chunk: int = PAIR_CHUNK) -> DataFrame:
+def column_agreement(df: DataFrame, by: Sequence[str] = (), chunk: int = PAIR_CHUNK,
+                     extra: Sequence[Column] = ()) -> DataFrame:
     """Per group and column pair ``i < j``: rows where the two columns agree as text.
 
     Columns: by..., ``row_count``, ``column_a``, ``column_b``, ``ordinal_a``, ``ordinal_b``,
-    ``matches``. Each chunk of pairs is one aggregate pass with a ``count_if`` per pair; wide
-    tables are split into chunks so generated code stays small.
+    ``matches``, plus any ``extra`` aggregates (named), computed in the same pass and repeated
+    on every pair row of the first chunk. Each chunk of pairs is one aggregate pass with a
+    ``count_if`` per pair; wide tables are split into chunks so generated code stays small.
     """
     fields = data_fields(df, by)
     pairs = [(i, j) for i in range(len(fields)) for j in range(i + 1, len(fields))]
     spark = df.sparkSession
+    extra_names = [e._jc.toString().split(" AS ")[-1].strip("`") for e in extra]
     if not pairs:
         schema = ", ".join([f"`{b}` {df.schema[b].dataType.simpleString()}" for b in by] +
                            ["row_count bigint, column_a string, column_b string, ordinal_a int, "
-                            "ordinal_b int, matches bigint"])
+                            "ordinal_b int, matches bigint"] + [f"`{n}` bigint" for n in extra_names])
         return spark.createDataFrame([], schema)
     parts = []
     for start in range(0, len(pairs), chunk):
         batch = pairs[start:start + chunk]
-        agg = group_agg(df, by, F.count(F.lit(1)).alias("row_count"),
+        carried = list(extra) if start == 0 else []
+        agg = group_agg(df, by, F.count(F.lit(1)).alias("row_count"), *carried,
                         *[F.count_if(_pair_equal(fields[i], fields[j])).alias(f"_p{n}")
                           for n, (i, j) in enumerate(batch)])
         cells = [F.struct(F.lit(fields[i].name).alias("column_a"), F.lit(fields[j].name).alias("column_b"),
                           F.lit(i + 1).alias("ordinal_a"), F.lit(j + 1).alias("ordinal_b"),
                           F.col(f"_p{n}").cast("long").alias("matches"))
                  for n, (i, j) in enumerate(batch)]
+        extras = [F.col(n).cast("long").alias(n) if start == 0 else F.lit(None).cast("long").alias(n)
+                  for n in extra_names]
         parts.append(drop_group_key(agg.select(*keys(by), F.col("row_count").cast("long").alias("row_count"),
-                                               stack(cells)), by))
+                                               *extras, stack(cells)), by))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -192,11 +198,18 @@ def similarity_matrix(df: DataFrame, threshold: float = 80.0) -> DataFrame:
 
 # ---------------------------------------------------------------- repeated values
 
+def _with_row_count(df: DataFrame, target: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``target`` with ``_n``, the row count of its group of ``df`` (whole table without ``by``)."""
+    if not by:
+        return with_group_key(with_row_of(target, df.agg(F.count(F.lit(1)).alias("_n"))), by)
+    n = group_agg(df, by, F.count(F.lit(1)).alias("_n"))
+    return target.join(n, on=list(by))
+
+
 def repeated_values(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every non-missing value seen in two or more rows of its column, with its share of all rows."""
     v = value_counts(df, by).where(F.col("occurrences") >= 2)
-    n = group_agg(df, by, F.count(F.lit(1)).alias("_n"))
-    joined = with_group_key(v, by).join(n, on=keys(by))
+    joined = _with_row_count(df, v, by)
     out = joined.select(*keys(by), "column_name", "value", F.col("occurrences").cast("long").alias("occurrences"),
                         pct_round2(F.col("occurrences"), F.col("_n")).alias("percentage"))
     return drop_group_key(out, by)
@@ -208,8 +221,7 @@ def repeated_value_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     per_col = v.groupBy(*[col(b) for b in by], "column_name").agg(
         F.count(F.lit(1)).cast("long").alias("repeated_values"),
         F.sum("occurrences").cast("long").alias("rows_covered"))
-    n = group_agg(df, by, F.count(F.lit(1)).alias("_n"))
-    joined = with_group_key(per_col, by).join(n, on=keys(by))
+    joined = _with_row_count(df, per_col, by)
     out = joined.select(*keys(by), "column_name", "repeated_values", "rows_covered",
                         pct_round2(F.col("rows_covered"), F.col("_n")).alias("percentage"))
     return drop_group_key(out, by)

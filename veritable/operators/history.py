@@ -87,17 +87,21 @@ def severity_distribution(checks: DataFrame, as_of: dt.datetime, days: int = 30)
 
 
 def folder_children(datasets: DataFrame, insights: DataFrame) -> DataFrame:
-    """Every direct child of a folder with its first insight and the folder's file count."""
+    """Every direct child of a folder with its first insight and the folder's file count.
+
+    The file count is a window over each folder's children (a folder holds one archive's
+    members, so its partition stays small); the first insight is one aggregate over insights.
+    """
     folders = datasets.where(F.col("is_folder")).select(F.col("id").alias("folder_id"),
                                                         F.col("name").alias("folder_name"))
     children = datasets.where(F.col("parent_dataset_id").isNotNull()).join(
         folders, F.col("parent_dataset_id") == F.col("folder_id"))
-    counts = children.groupBy("folder_id").agg(F.count(F.lit(1)).cast("long").alias("file_count"))
-    first = first_insight(insights.join(children.select(F.col("id").alias("dataset_id")), "dataset_id", "left_semi"))
-    out = children.join(counts, "folder_id").join(first, children["id"] == first["dataset_id"], "left")
+    first = first_insight(insights)
+    out = children.join(first, children["id"] == first["dataset_id"], "left")
+    file_count = F.count(F.lit(1)).over(Window.partitionBy("folder_id")).cast("long")
     return out.select("folder_id", "folder_name", F.col("id").alias("child_id"), F.col("name").alias("child_name"),
                       "row_count", "column_count", "file_type", F.col("issue_summary").alias("quality_summary"),
-                      "confidence_score", "file_count")
+                      "confidence_score", file_count.alias("file_count"))
 
 
 def recent_folders(datasets: DataFrame, limit: int = 50) -> DataFrame:

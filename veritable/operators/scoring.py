@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veritable.functions.columns import col, missing, pct
-from veritable.operators.common import data_fields, drop_group_key, group_agg, keys, with_group_key
+from veritable.operators.common import (GROUP_KEY, data_fields, drop_group_key, group_agg, keys,
+                                        with_group_key, with_row_of)
 from veritable.operators.duplicates import column_agreement, row_duplicate_counts
 from veritable.operators.profile import column_value_stats
 
@@ -59,29 +60,40 @@ def score_band(score: Column) -> Column:
             .otherwise(F.lit("red")))
 
 
-def _cell_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows, missing cells and rows with any missing cell, in one pass."""
+def _cell_counters(df: DataFrame, by: Sequence[str]) -> list[Column]:
+    """Missing cells and rows with any missing cell, as aggregate expressions."""
     fields = data_fields(df, by)
     flags = [missing(f.name, f.dataType) for f in fields]
     missing_cells = reduce(lambda a, b: a + b, [F.count_if(m).cast("long") for m in flags], F.lit(0).cast("long"))
     any_missing = reduce(lambda a, b: a | b, flags, F.lit(False))
-    return group_agg(df, by, F.count(F.lit(1)).cast("long").alias("row_count"),
-                     missing_cells.alias("missing_cells"),
-                     F.count_if(any_missing).cast("long").alias("rows_with_missing"))
-
-
-def _pair_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Identical pairs, distinct left-hand columns L, and the columns taking part in pairs."""
-    a = column_agreement(df, by)
-    ident = a.where((F.col("row_count") > 0) & (F.col("matches") == F.col("row_count")))
-    per_group = ident.groupBy(*[col(b) for b in by]).agg(
-        F.count(F.lit(1)).cast("long").alias("identical_pairs"),
-        F.count_distinct("column_a").cast("long").alias("left_columns"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array(
-            F.struct("ordinal_a", "column_a"), F.struct(F.col("ordinal_b").alias("ordinal_a"),
-                                                        F.col("column_b").alias("column_a"))))))).alias("_pcols"))
-    return with_group_key(per_group.select(*[col(b) for b in by], "identical_pairs", "left_columns",
-                                           F.col("_pcols.column_a").alias("pair_columns")), by)
+    return [missing_cells.alias("missing_cells"), F.count_if(any_missing).cast("long").alias("rows_with_missing")]
+
+
+def _cell_and_pair_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cell counters and identical-pair metrics per group, from one aggregate pass over the rows.
+
+    Columns: keys, row_count, missing_cells, rows_with_missing, identical_pairs, left_columns
+    (distinct left-hand columns L) and pair_columns (every column in an identical pair).
+    """
+    a = column_agreement(df, by, extra=_cell_counters(df, by))
+    if len(data_fields(df, by)) < 2:
+        cells = group_agg(df, by, F.count(F.lit(1)).cast("long").alias("row_count"), *_cell_counters(df, by))
+        return cells.select(*keys(by), "row_count", "missing_cells", "rows_with_missing",
+                            F.lit(0).cast("long").alias("identical_pairs"), F.lit(0).cast("long").alias("left_columns"),
+                            F.array().cast("array<string>").alias("pair_columns"))
+    ident = (F.col("row_count") > 0) & (F.col("matches") == F.col("row_count"))
+    both_ends = F.array(F.struct("ordinal_a", "column_a"),
+                        F.struct(F.col("ordinal_b").alias("ordinal_a"), F.col("column_b").alias("column_a")))
+    one = a.groupBy(*[col(b) for b in by]).agg(
+        F.max("row_count").alias("row_count"), F.max("missing_cells").alias("missing_cells"),
+        F.max("rows_with_missing").alias("rows_with_missing"),
+        F.count_if(ident).cast("long").alias("identical_pairs"),
+        F.count_distinct(F.when(ident, F.col("column_a"))).cast("long").alias("left_columns"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(ident, both_ends))))).alias("_pcols"))
+    one = with_group_key(one.select(*[col(b) for b in by], "row_count", "missing_cells", "rows_with_missing",
+                                    "identical_pairs", "left_columns",
+                                    F.col("_pcols.column_a").alias("pair_columns")), by)
+    return one
 
 
 def _repeat_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -94,13 +106,17 @@ def _repeat_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
 def health_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All table-health counters and the derived score, severity and band, one row per group."""
     n_cols = len(data_fields(df, by))
-    cells = _cell_metrics(df, by)
+    counters = _cell_and_pair_metrics(df, by)
     rows = row_duplicate_counts(df, by).select(*keys(by), "unique_rows", "total_duplicates",
                                                "removable_duplicates")
-    pairs = _pair_metrics(df, by)
     repeats = _repeat_metrics(df, by)
     k = keys(by)
-    joined = cells.join(rows, on=k, how="left").join(pairs, on=k, how="left").join(repeats, on=k, how="left")
+    if by:
+        joined = counters.join(rows, on=k, how="left").join(repeats, on=k, how="left")
+    else:
+        joined = counters
+        for part in (rows, repeats):
+            joined = with_row_of(joined, part.drop(GROUP_KEY))
     total_cells = F.col("row_count") * F.lit(n_cols)
     mp = F.coalesce(pct(F.col("missing_cells"), total_cells), F.lit(0.0))
     removable = F.coalesce(F.col("removable_duplicates"), F.lit(0)).cast("long")
@@ -138,14 +154,15 @@ def table_health(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def profile_table(df: DataFrame, threshold: float = 80.0) -> DataFrame:
     """Every profiling count of one table in one row."""
     from veritable.operators.duplicates import similar_columns
-    from veritable.operators.profile import dataset_summary
-
-    h = health_metrics(df).withColumn("_group", F.lit(0))
-    similar = similar_columns(df, threshold).agg(F.count(F.lit(1)).cast("long").alias("similar_pairs")) \
-        .withColumn("_group", F.lit(0))
-    classes = dataset_summary(df).withColumn("_group", F.lit(0)) \
-        .select("_group", "numeric_columns", "categorical_columns", "datetime_columns")
-    out = h.join(similar, "_group").join(classes, "_group")
+
+    from veritable.operators.profile import _class_counts
+
+    h = health_metrics(df)
+    similar = similar_columns(df, threshold).agg(F.count(F.lit(1)).cast("long").alias("similar_pairs"))
+    counts = _class_counts(df.schema.fields)
+    classes = df.sparkSession.range(1).select(*[F.lit(counts[c]).cast("int").alias(f"{c}_columns")
+                                                for c in ("numeric", "categorical", "datetime")])
+    out = with_row_of(with_row_of(h, similar), classes)
     return out.select(
         "row_count", "column_count", "missing_cells", "missing_percentage", "unique_rows", "total_duplicates",
         "removable_duplicates",
