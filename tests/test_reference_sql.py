@@ -8,7 +8,8 @@ import pytest
 from tests.helpers import assert_same, duck
 from veritable.reference_sql import REFERENCE_SQL
 
-PLAN_MODULES = ["profiling", "cleaning", "payments", "history", "rules", "insights", "uploads", "records"]
+PLAN_MODULES = ["profiling", "cleaning", "payments", "history", "rules", "insights", "uploads", "records",
+                "streams", "exports"]
 
 
 def job(name):

@@ -86,3 +86,33 @@ SELECT DISTINCT employee_id, first_name, last_name, department, job_title,
        tax_id, gender, licence_number, email
 FROM employees
 """
+
+# Outer white space as the library strips it: Unicode White_Space plus the information separators.
+_WS = (r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
+       r"\x{205F}\x{3000}]")
+
+
+def normalized_sql(c: str) -> str:
+    """DuckDB expression: ``c`` stripped of outer white space and lower-cased."""
+    return f"lower(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'))"
+
+
+_LEADS = ["company_name", "first_name", "last_name", "lead_from", "lead_date", "email", "phone", "country"]
+_EMPLOYEE_TEXT = ["employee_id", "first_name", "last_name", "department", "job_title", "tax_id", "gender",
+                  "licence_number", "email"]
+
+NORMALIZED_LEADS_SQL = "SELECT " + ", ".join(f"{normalized_sql(c)} AS {c}" for c in _LEADS) + " FROM leads"
+
+EMPLOYEES_MEDIAN_FILLED_SQL = "WITH m AS (SELECT " + ", ".join(
+    f"quantile_cont(CASE WHEN isnan({c}) THEN NULL ELSE {c} END, 0.5) AS m_{c}" for c in ["salary", "national_id"]) + \
+    " FROM employees)\nSELECT employee_id, first_name, last_name, department, job_title, " + \
+    "coalesce(CASE WHEN isnan(salary) THEN NULL ELSE salary END, m_salary) AS salary, " + \
+    "coalesce(CASE WHEN isnan(national_id) THEN NULL ELSE national_id END, m_national_id) AS national_id, " + \
+    "tax_id, gender, licence_number, email FROM employees, m"
+
+EMPLOYEES_MODE_FILLED_SQL = "WITH " + ", ".join(
+    f"m_{c} AS (SELECT {c} AS v FROM employees WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} "
+    f"LIMIT 1)" for c in _EMPLOYEE_TEXT) + "\nSELECT " + ", ".join(
+    (f"coalesce({c}, (SELECT v FROM m_{c})) AS {c}" if c in _EMPLOYEE_TEXT else c)
+    for c in ["employee_id", "first_name", "last_name", "department", "job_title", "salary", "national_id",
+              "tax_id", "gender", "licence_number", "email"]) + " FROM employees"

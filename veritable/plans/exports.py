@@ -25,3 +25,8 @@ def export_excel_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Writing happens once: the manifest is stored and read back, so later actions reuse it.
     manifest.write.mode("overwrite").parquet(out + "/manifest")
     return spark.read.parquet(out + "/manifest")
+
+
+# ---- reference SQL (DuckDB dialect): the round trip returns the table itself
+
+LEADS_ROUND_TRIP_SQL = "SELECT company_name, first_name, last_name, lead_from, lead_date, email, phone, country FROM leads"

@@ -133,3 +133,17 @@ SELECT total AS total_amount, paid AS paid_amount,
        risk AS at_risk_amount
 FROM t
 """
+
+_DUE_DATE = """CAST(coalesce(
+  try_strptime(regexp_replace(due_date, '^[\\s]+|[\\s]+$', '', 'g'), '%Y-%m-%d'),
+  try_strptime(regexp_replace(due_date, '^[\\s]+|[\\s]+$', '', 'g'), '%Y-%m-%d %H:%M:%S'),
+  try_strptime(regexp_replace(due_date, '^[\\s]+|[\\s]+$', '', 'g'), '%Y/%m/%d'),
+  try_strptime(regexp_replace(due_date, '^[\\s]+|[\\s]+$', '', 'g'), '%m/%d/%Y'),
+  try_strptime(regexp_replace(due_date, '^[\\s]+|[\\s]+$', '', 'g'), '%d %b %Y')) AS DATE)"""
+
+INVOICE_LEDGER_SQL = f"""
+SELECT client_name AS client, client_email AS email, invoice_ref AS invoice,
+       CAST({_INVOICE_AMOUNT} AS DECIMAL(18,2)) AS amount, {_STATUS_CASE.format(c="payment_status")} AS payment_status,
+       {_DUE_DATE} AS due_date
+FROM invoices
+"""

@@ -202,3 +202,91 @@ SELECT 'transaction_date' AS column_a, 'value_date' AS column_b, 5 AS ordinal_a,
 FROM transactions
 HAVING count(*) > 0 AND count(*) = count_if(transaction_date IS NOT DISTINCT FROM value_date)
 """
+
+
+# Generated reference SQL: the health metrics of a table, optionally per group.
+_LEDGER_KINDS = {"transaction_id": "text", "account_number": "text", "transaction_type": "text", "amount": "double",
+                 "transaction_date": "text", "status": "text", "value_date": "text", "account_ref": "text",
+                 "source_file": "text", "loaded_at": "ts"}
+_EMPLOYEE_KINDS = {"employee_id": "text", "first_name": "text", "last_name": "text", "department": "text",
+                   "job_title": "text", "salary": "double", "national_id": "double", "tax_id": "text",
+                   "gender": "text", "licence_number": "text", "email": "text"}
+
+
+def _value(c: str, kind: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if kind == "double" else c
+
+
+def _text(c: str, kind: str) -> str:
+    return c if kind == "text" else f"CAST({_value(c, kind)} AS VARCHAR)"
+
+
+def health_sql(table: str, kinds: dict[str, str], group: str | None = None) -> str:
+    """DuckDB SQL for the table-health metrics of ``table`` (per ``group`` when given)."""
+    cols = list(kinds)
+    n = len(cols)
+    g_sel, g_by, g_key = (f"{group}, ", f" GROUP BY {group}", f"{group}") if group else ("", "", None)
+    values = ", ".join(f"{_value(c, k)} AS {c}" for c, k in kinds.items())
+    missing = " + ".join(f"count_if({c} IS NULL)" for c in cols)
+    pairs = [(i, j) for i in range(n) for j in range(i + 1, n)]
+    agree = ", ".join(f"count_if({_text(cols[i], kinds[cols[i]])} IS NOT DISTINCT FROM "
+                      f"{_text(cols[j], kinds[cols[j]])}) AS p{i}_{j}" for i, j in pairs)
+    ident = " + ".join(f"CASE WHEN n > 0 AND p{i}_{j} = n THEN 1 ELSE 0 END" for i, j in pairs)
+    left = " + ".join(
+        "CASE WHEN n > 0 AND (" + " OR ".join(f"p{i}_{j} = n" for j in range(i + 1, n)) + ") THEN 1 ELSE 0 END"
+        for i in range(n - 1))
+    repeats = " + ".join(f"CASE WHEN count({c}) > count(DISTINCT {c}) THEN 1 ELSE 0 END" for c in cols)
+    distinct = f"SELECT {g_sel}count(*) AS u FROM (SELECT DISTINCT {g_sel}{', '.join(cols)} FROM v){g_by}"
+    join = f"USING ({g_key})" if group else "ON true"
+    return f"""
+WITH v AS (SELECT {g_sel}{values} FROM {table}),
+a AS (SELECT {g_sel}count(*) AS n, {missing} AS missing_cells, {agree}, {repeats} AS repeat_columns FROM v{g_by}),
+d AS ({distinct}),
+m AS (SELECT {g_sel}n, missing_cells, repeat_columns, {ident} AS identical_pairs, {left} AS left_columns,
+             n - coalesce(u, 0) AS removable,
+             CASE WHEN n * {n} > 0 THEN missing_cells * 100.0 / (n * {n}) ELSE 0.0 END AS mp,
+             CASE WHEN n > 0 THEN (n - coalesce(u, 0)) * 100.0 / n ELSE 0.0 END AS rp
+      FROM a LEFT JOIN d {join}),
+s AS (SELECT *, greatest(CAST(trunc(100 - least(0.5 * mp, 30) - least(0.2 * rp, 15) - least(5.0 * identical_pairs, 10)
+                                - least(CAST(repeat_columns AS DOUBLE), 10)) AS INTEGER), 0) AS score FROM m)
+SELECT {g_sel}CAST(n AS BIGINT) AS row_count, {n} AS column_count, CAST(missing_cells AS BIGINT) AS missing_cells,
+       mp AS missing_percentage, CAST(removable AS BIGINT) AS removable_duplicates, rp AS removable_percentage,
+       CAST(identical_pairs AS BIGINT) AS identical_pairs, CAST(repeat_columns AS BIGINT) AS repeat_columns,
+       score AS quality_score,
+       CASE WHEN removable = 0 AND left_columns = 0 AND repeat_columns = 0 THEN 'Good'
+            WHEN rp < 5 AND left_columns = 0 THEN 'Low'
+            WHEN rp < 10 AND left_columns <= 1 THEN 'Medium' ELSE 'High' END AS severity,
+       CASE WHEN score >= 80 THEN 'green' WHEN score >= 60 THEN 'yellow' ELSE 'red' END AS band
+FROM s
+"""
+
+
+LEDGER_HEALTH_SQL = health_sql("transactions", _LEDGER_KINDS)
+LEDGER_FILE_HEALTH_SQL = health_sql("transactions", {c: _LEDGER_KINDS[c] for c in UPLOADED_COLUMNS},
+                                    group="source_file")
+
+
+def similar_pairs_sql(table: str, kinds: dict[str, str], threshold: float = 80.0) -> str:
+    """DuckDB SQL listing column pairs agreeing on at least ``threshold`` percent of rows, not all."""
+    cols = list(kinds)
+    parts = []
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            a, b = _text(cols[i], kinds[cols[i]]), _text(cols[j], kinds[cols[j]])
+            parts.append(f"SELECT '{cols[i]}' AS column_a, '{cols[j]}' AS column_b, "
+                         f"count_if({a} IS NOT DISTINCT FROM {b}) AS m, count(*) AS n FROM {table}")
+    return ("WITH p AS (" + " UNION ALL ".join(parts) + ")\nSELECT column_a, column_b, "
+            "round(m * 100.0 / n, 2) AS similarity FROM p "
+            f"WHERE n > 0 AND m < n AND m * 100.0 / n >= {threshold}")
+
+
+LEDGER_SIMILAR_COLUMNS_SQL = similar_pairs_sql("transactions", _LEDGER_KINDS)
+
+EMPLOYEE_PROFILE_SQL = "WITH h AS (" + health_sql("employees", _EMPLOYEE_KINDS) + "), sim AS (" + \
+    similar_pairs_sql("employees", _EMPLOYEE_KINDS) + "), d AS (" + DISTINCT_EMPLOYEE_ROW_COUNTS_SQL + """)
+SELECT h.row_count, h.column_count, h.missing_cells, h.missing_percentage, d.unique_rows, d.total_duplicates,
+       d.removable_duplicates, d.duplicate_percentage, h.identical_pairs,
+       CAST((SELECT count(*) FROM sim) AS BIGINT) AS similar_pairs, h.repeat_columns,
+       2 AS numeric_columns, 9 AS categorical_columns, 0 AS datetime_columns
+FROM h, d
+"""

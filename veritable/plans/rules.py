@@ -70,3 +70,38 @@ FIRST_LEDGER_ROWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY loaded_at, transaction_id) AS INTEGER) AS rank, *
 FROM (SELECT * FROM transactions ORDER BY loaded_at, transaction_id LIMIT 10)
 """
+
+_LEDGER_TEXT = ["transaction_id", "account_number", "transaction_type", "transaction_date", "status", "value_date",
+                "account_ref", "source_file"]
+
+
+def _normal(c: str) -> str:
+    from veritable.plans.cleaning import normalized_sql
+
+    return normalized_sql(c)
+
+
+LEDGER_SPELLING_VARIANTS_SQL = "WITH v AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM transactions WHERE {c} IS NOT NULL" for c in _LEDGER_TEXT) + \
+    ")\nSELECT column_name, " + _normal("value") + " AS normal_value, CAST(count(DISTINCT value) AS BIGINT) AS " \
+    "spellings, CAST(count(*) AS BIGINT) AS rows FROM v GROUP BY 1, 2 HAVING count(DISTINCT value) >= 2"
+
+_INVOICE_COLUMNS = ["invoice_ref", "client_name", "client_email", "amount", "payment_status", "due_date"]
+_STRIP = r"regexp_replace({c}, '^[\s]+|[\s]+$', '', 'g')"
+
+INVOICE_TYPE_SHARES_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, CAST(count(s) AS BIGINT) AS "values",
+       CASE WHEN count(s) > 0 THEN count_if(regexp_full_match(s, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))
+            / count(s) END AS numeric_share,
+       CASE WHEN count(s) > 0 THEN count_if(regexp_full_match(s, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            AND try_strptime(s, '%Y-%m-%d') IS NOT NULL) / count(s) END AS date_share,
+       CASE WHEN count(s) > 0 THEN count_if(lower(s) IN ('true', 'false')) / count(s) END AS boolean_share
+FROM (SELECT {_STRIP.format(c=c)} AS s FROM invoices)""" for c in _INVOICE_COLUMNS)
+
+LEDGER_ROWS_IN_SEVERAL_FILES_SQL = """
+SELECT transaction_id, account_number, transaction_type, amount, transaction_date, status, value_date, account_ref,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS copies
+FROM (SELECT transaction_id, account_number, transaction_type, CASE WHEN isnan(amount) THEN NULL ELSE amount END
+             AS amount, transaction_date, status, value_date, account_ref, source_file FROM transactions)
+GROUP BY ALL HAVING count(DISTINCT source_file) >= 2
+"""

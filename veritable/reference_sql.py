@@ -3,7 +3,7 @@
 Each statement lives beside its job in :mod:`veritable.plans`; this module only gathers them.
 """
 
-from veritable.plans import cleaning, history, payments, profiling, rules
+from veritable.plans import cleaning, exports, history, payments, profiling, rules, streams, uploads
 
 REFERENCE_SQL = {
     "row_duplicate_stats": profiling.DISTINCT_EMPLOYEE_ROW_COUNTS_SQL,
@@ -31,4 +31,21 @@ REFERENCE_SQL = {
     "outlier_values": rules.LEDGER_AMOUNT_FENCES_SQL,
     "value_patterns": rules.LEADS_VALUE_PATTERNS_SQL,
     "preview_rows": rules.FIRST_LEDGER_ROWS_SQL,
+    "table_health": profiling.LEDGER_HEALTH_SQL,
+    "file_health": profiling.LEDGER_FILE_HEALTH_SQL,
+    "similar_columns": profiling.LEDGER_SIMILAR_COLUMNS_SQL,
+    "profile_table": profiling.EMPLOYEE_PROFILE_SQL,
+    "normalize_text": cleaning.NORMALIZED_LEADS_SQL,
+    "fill_median": cleaning.EMPLOYEES_MEDIAN_FILLED_SQL,
+    "fill_mode": cleaning.EMPLOYEES_MODE_FILLED_SQL,
+    "payment_ledger": payments.INVOICE_LEDGER_SQL,
+    "consistency_issues": rules.LEDGER_SPELLING_VARIANTS_SQL,
+    "type_validation": rules.INVOICE_TYPE_SHARES_SQL,
+    "cross_file_duplicates": rules.LEDGER_ROWS_IN_SEVERAL_FILES_SQL,
+    "validate_uploads": uploads.UPLOAD_VERDICTS_SQL,
+    "confidence_trend_stream": streams.DAILY_CONFIDENCE_ALL_SQL,
+    "severity_counts_stream": streams.DAILY_SEVERITY_COUNTS_SQL,
+    "ledger_status_stream": streams.DAILY_STATUS_TOTALS_SQL,
+    "register_uploads_stream": streams.ACCEPTED_UPLOADS_SQL,
+    "export_csv": exports.LEADS_ROUND_TRIP_SQL,
 }
