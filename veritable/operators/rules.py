@@ -93,9 +93,11 @@ def value_patterns(df: DataFrame) -> DataFrame:
              for f in df.schema.fields]
     p = df.select(stack(cells)).where(F.col("pattern").isNotNull())
     counts = p.groupBy("column_name", "pattern").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    per_col = Window.partitionBy("column_name")
-    return counts.select("column_name", "pattern", "rows",
-                         (F.col("rows") / F.sum("rows").over(per_col)).alias("share"))
+    # Column totals are one row per column, joined back (AQE broadcasts them): no task has to
+    # hold all patterns of a column, as a window over the column would.
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("_values"))
+    return counts.join(totals, "column_name").select("column_name", "pattern", "rows",
+                                                      (F.col("rows") / F.col("_values")).alias("share"))
 
 
 def cross_file_duplicates(df: DataFrame, file_column: str, content: Sequence[str]) -> DataFrame:

@@ -62,40 +62,8 @@ def record_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One compact JSON digest per ledger export file for the commentary model.
+    """One compact JSON digest per ledger export file for the commentary model."""
+    from veritable.operators.digest import table_digests
 
-    The digest holds the file's shape, its first three rows, each column's type, distinct
-    count and first three values, and its quality issues. All parts are grouped aggregates
-    keyed by file; the top-3 selections use ``row_number`` limits that Spark applies per task
-    before shuffling.
-    """
     ordered = read_with_order(spark, table_path(tables_dir, "transactions"))
-    by = "source_file"
-    ledger = ordered.select(by, *UPLOADED_COLUMNS)
-    shown = [F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss").alias(c) if t.startswith("timestamp") else F.col(c)
-             for c, t in ordered.select(*UPLOADED_COLUMNS).dtypes]
-    first = Window.partitionBy(by).orderBy(FILE_COL, ROW_COL)
-    samples = ordered.select(by, FILE_COL, ROW_COL, F.struct(*shown).alias("row")) \
-        .withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= 3) \
-        .groupBy(by).agg(F.array_sort(F.collect_list(F.struct("_r", "row"))).alias("_s")) \
-        .select(by, F.col("_s.row").alias("sample_rows"))
-    types = dict(ledger.dtypes)
-    values = prof.column_samples(ordered.select(by, FILE_COL, ROW_COL, *UPLOADED_COLUMNS),
-                                 order_by=[FILE_COL, ROW_COL], k=3, by=[by]) \
-        .groupBy(by, "column_name").agg(F.array_sort(F.collect_list(F.struct("sample_rank", "value"))).alias("_v"))
-    cards = prof.column_value_stats(ledger, [by])
-    dtype = F.element_at(F.create_map(*[x for c in UPLOADED_COLUMNS for x in (F.lit(c), F.lit(types[c]))]),
-                         F.col("column_name"))
-    columns = values.join(cards, [by, "column_name"], "full").select(
-        by, F.struct("column_name", dtype.alias("type"),
-                     F.coalesce("distinct_values", F.lit(0)).alias("unique_values"),
-                     F.col("_v.value").alias("sample_values")).alias("col"))
-    per_file_columns = columns.groupBy(by).agg(F.sort_array(F.collect_list("col")).alias("columns"))
-    health = health_metrics(ledger, [by]).select(
-        by, "row_count", "column_count", F.struct("missing_cells", "missing_percentage", "removable_duplicates",
-                                                  "removable_percentage", "identical_pairs",
-                                                  "repeat_columns").alias("quality_issues"))
-    out = health.join(samples, by, "left").join(per_file_columns, by, "left")
-    digest = F.to_json(F.struct(F.struct(F.col(by).alias("name"), "row_count", "column_count").alias("metadata"),
-                                "sample_rows", "columns", "quality_issues"))
-    return out.select(by, "row_count", "column_count", digest.alias("digest"))
+    return table_digests(ordered, "source_file", [FILE_COL, ROW_COL], UPLOADED_COLUMNS)
