@@ -124,27 +124,35 @@ class Cleaned:
     dropped_columns: dict[str, list[str]] = field(default_factory=dict)
 
     def audit(self) -> DataFrame:
-        """One row per step: rows and columns before and after (one count per step)."""
-        parts = []
-        for order, (step, before, after) in enumerate(self.stages, start=1):
-            parts.append(after.agg(F.count(F.lit(1)).alias("rows_after")).select(
-                F.lit(order).alias("step_order"), F.lit(step).alias("step"),
-                F.lit(None).cast("long").alias("rows_before"),
-                F.col("rows_after").cast("long").alias("rows_after"),
-                F.lit(len(before.columns)).alias("columns_before"),
-                F.lit(len(after.columns)).alias("columns_after"),
-                F.lit(", ".join(self.dropped_columns.get(step, []))).alias("dropped_columns")))
-        if not parts:
+        """One row per step: rows and columns before and after, and what it removed.
+
+        Only duplicate-row removal changes the row count, so the audit counts the input and
+        each de-duplicated table once; every other step keeps the count it was given.
+        """
+        if not self.stages:
             raise ValueError("no cleaning step was applied")
-        audit = reduce(DataFrame.unionByName, parts)
+        counts: list[DataFrame] = []
+        for order, (step, _, after) in enumerate(self.stages):
+            if step in ("input", "drop_duplicate_rows"):
+                counts.append(after.agg(F.count(F.lit(1)).cast("long").alias("n"))
+                              .select(F.lit(order).alias("k"), "n"))
+        known = reduce(DataFrame.unionByName, counts)
+        rows = []
+        for order, (step, before, after) in enumerate(self.stages):
+            rows.append((order, step, len(before.columns), len(after.columns),
+                         ", ".join(self.dropped_columns.get(step, []))))
+        spark = self.table.sparkSession
+        steps = spark.createDataFrame(rows, "k int, step string, columns_before int, columns_after int, "
+                                            "dropped_columns string")
         from pyspark.sql import Window
 
-        w = Window.orderBy("step_order")
-        return audit.withColumn("rows_before", F.lag("rows_after").over(w)) \
-            .select("step_order", "step", "rows_before", "rows_after", "columns_before", "columns_after",
-                    (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-                    (F.col("columns_before") - F.col("columns_after")).alias("columns_removed"),
-                    "dropped_columns")
+        w = Window.orderBy("k")
+        filled = steps.join(known, "k", "left").withColumn(
+            "rows_after", F.last("n", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        return filled.withColumn("rows_before", F.lag("rows_after").over(w)).where(F.col("step") != "input") \
+            .select(F.col("k").alias("step_order"), "step", "rows_before", "rows_after", "columns_before",
+                    "columns_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
+                    (F.col("columns_before") - F.col("columns_after")).alias("columns_removed"), "dropped_columns")
 
 
 def clean(df: DataFrame, steps: Sequence[str] = DEFAULT_STEPS, sparse_threshold: float = 50.0,

@@ -41,14 +41,16 @@ def fill_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six steps; the per-step audit is written beside the job's output."""
-    result = cl.clean(read_table(spark, tables_dir, "employees"), steps=cl.CLEANING_STEPS)
+    result = cl.clean(read_table(spark, tables_dir, "employees"), steps=cl.CLEANING_STEPS,
+                      materialize_after_dedup=True)
     result.audit().write.mode("overwrite").parquet(job_dir(spark, "clean_table", tables_dir) + "/audit")
     return result.table
 
 
 def clean_and_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Default cleaning (repeated rows, then identical columns), exported as CSV with an audit."""
-    result = cl.clean(read_table(spark, tables_dir, "employees"), steps=cl.DEFAULT_STEPS)
+    result = cl.clean(read_table(spark, tables_dir, "employees"), steps=cl.DEFAULT_STEPS,
+                      materialize_after_dedup=True)
     out = job_dir(spark, "clean_and_export", tables_dir)
     write_csv(result.table, f"{out}/csv")
     result.audit().write.mode("overwrite").parquet(f"{out}/audit")

@@ -49,15 +49,17 @@ def record_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger = read_table(spark, tables_dir, "transactions").select("source_file", *UPLOADED_COLUMNS)
     checks = check_rows(ledger, "source_file", CHECKS_AS_OF)
     history = job_dir(spark, "history", tables_dir) + "/quality_checks_by_file"
-    stored = checks.withColumn("id", stable_id(F.col("source_file"), F.col("check_type")))
-    append_new(stored, history, ["id"])
+    stored = checks.withColumn("id", stable_id(F.col("source_file"), F.col("check_type"))) \
+        .withColumn("created_date", F.to_date("created_at"))
+    append_new(stored, history, ["id"], partition_by=["created_date"])
     return checks
 
 
 def record_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse stored analysis answers and append one insight row per response (once each)."""
     rows = ins.insight_rows(read_table(spark, tables_dir, "model_responses"))
-    append_new(rows, job_dir(spark, "history", tables_dir) + "/ai_insights", ["response_id"])
+    append_new(rows.withColumn("created_date", F.to_date("created_at")),
+               job_dir(spark, "history", tables_dir) + "/ai_insights", ["response_id"], partition_by=["created_date"])
     return rows
 
 

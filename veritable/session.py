@@ -80,6 +80,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared work area and read it back.
+
+    Used where one expensive result (such as parsed files) feeds several outputs; a written
+    table also cuts the lineage, so a lost executor does not redo the work.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code on the driver can open the path."""
     return path[5:] if path.startswith("file:") else path
@@ -90,4 +101,4 @@ def is_local_fs(path: str) -> bool:
 
 
 __all__ = ["build_session", "table_path", "read_table", "shared_dir", "job_dir",
-           "run_dir", "cut_lineage", "local_path", "is_local_fs"]
+           "run_dir", "cut_lineage", "materialize", "local_path", "is_local_fs"]
