@@ -157,7 +157,14 @@ def column_agreement(df: DataFrame, by: Sequence[str] = (), chunk: int = PAIR_CH
 
 
 def duplicate_columns(df: DataFrame, by: Sequence[str] = (), agreement: DataFrame | None = None) -> DataFrame:
-    """Column pairs equal on every row (none on an empty table)."""
+    """Column pairs equal on every row (none on an empty table).
+
+    Wide tables (more pairs than one aggregate holds) use column fingerprints instead of
+    comparing every pair; see :func:`identical_column_groups`.
+    """
+    n = len(data_fields(df, by))
+    if agreement is None and n * (n - 1) // 2 > PAIR_CHUNK:
+        return identical_column_groups(df, by).where(F.col("row_count") > 0).drop("row_count")
     a = agreement if agreement is not None else column_agreement(df, by)
     return a.where((F.col("row_count") > 0) & (F.col("matches") == F.col("row_count"))) \
         .select(*[col(b) for b in by], "column_a", "column_b", "ordinal_a", "ordinal_b")
@@ -230,3 +237,60 @@ def repeated_value_summary(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 __all__ = ["normalized_rows", "row_groups", "row_duplicate_counts", "row_duplicate_stats",
            "flag_duplicate_rows", "duplicate_examples", "column_agreement", "duplicate_columns",
            "similar_columns", "similarity_matrix", "repeated_values", "repeated_value_summary", "stack"]
+
+
+def identical_column_groups(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Identical column pairs of wide tables in two passes instead of one per chunk of pairs.
+
+    Pass 1 fingerprints every column (per group): two independent XOR aggregates of 64-bit
+    hashes of (row id, cell text), with missing cells hashed as a marker, so equal columns get
+    equal prints (XOR is order-free and cannot overflow).
+    Columns sharing a print are candidates; pass 2 checks each candidate exactly against the
+    first column of its candidate group. Output rows as in :func:`duplicate_columns`, plus
+    ``row_count``.
+    """
+    fields = data_fields(df, by)
+    texts = [as_text(f.name, f.dataType) if not is_float(f.dataType) else
+             F.when(missing(f.name, f.dataType), F.lit(None).cast("string")).otherwise(as_text(f.name, f.dataType))
+             for f in fields]
+    rid = F.monotonically_increasing_id()
+    base = df.select(*[col(b) for b in by], rid.alias("_rid"), *[t.alias(f"_t{i}") for i, t in enumerate(texts)])
+    marker = F.lit("\u0000missing")
+    prints = group_agg(base, by, F.count(F.lit(1)).alias("row_count"), *[e for i in range(len(fields)) for e in (
+        F.bit_xor(F.xxhash64("_rid", F.coalesce(f"_t{i}", marker))).alias(f"_a{i}"),
+        F.bit_xor(F.xxhash64(F.coalesce(f"_t{i}", marker), F.lit("print"), "_rid")).alias(f"_b{i}"))])
+    cells = [F.struct(F.lit(f.name).alias("column"), F.lit(i + 1).alias("ordinal"), F.col(f"_a{i}").alias("a"),
+                      F.col(f"_b{i}").alias("b")) for i, f in enumerate(fields)]
+    per_column = prints.select(*keys(by), "row_count", stack(cells))
+    groups = per_column.groupBy(*keys(by), "a", "b").agg(F.min(F.struct("ordinal", "column")).alias("rep"),
+                                                         F.count(F.lit(1)).alias("k"))
+    candidates = per_column.join(groups.where(F.col("k") >= 2), [*keys(by), "a", "b"]) \
+        .where(F.col("ordinal") != F.col("rep.ordinal")) \
+        .select(*keys(by), "row_count", F.col("rep.column").alias("column_a"), F.col("rep.ordinal").alias("ordinal_a"),
+                F.col("column").alias("column_b"), F.col("ordinal").alias("ordinal_b"))
+    found = candidates.collect()
+    if not found:
+        return candidates.drop("row_count").withColumn("row_count", F.lit(0).cast("long")).limit(0) \
+            .select(*[col(b) for b in by], "column_a", "column_b", "ordinal_a", "ordinal_b", "row_count")
+    checks = sorted({(r.column_a, r.ordinal_a, r.column_b, r.ordinal_b) for r in found}, key=lambda x: (x[1], x[3]))
+    index = {f.name: f for f in fields}
+    verified = group_agg(df, by, F.count(F.lit(1)).alias("row_count"),
+                         *[F.count_if(_pair_equal(index[a], index[b])).alias(f"_v{n}")
+                           for n, (a, _, b, _) in enumerate(checks)])
+    rows = [F.struct(F.lit(a).alias("rep"), F.lit(oa).alias("rep_ordinal"), F.lit(b).alias("column"),
+                     F.lit(ob).alias("ordinal"), F.col(f"_v{n}").alias("m")) for n, (a, oa, b, ob) in enumerate(checks)]
+    members = verified.select(*keys(by), "row_count", stack(rows)) \
+        .where((F.col("row_count") > 0) & (F.col("m") == F.col("row_count")))
+    # Every verified member equals its group's first column, so all members of a group are equal:
+    # the pairs are the representative with each member, and each two members with each other.
+    reps = members.select(*keys(by), "row_count", F.col("rep").alias("column"), F.col("rep_ordinal").alias("ordinal"),
+                          F.col("rep").alias("_g")).distinct()
+    all_members = members.select(*keys(by), "row_count", "column", "ordinal", F.col("rep").alias("_g")).unionByName(reps)
+    a, b = all_members.alias("x"), all_members.alias("y")
+    cond = [F.col(f"x.{k}") == F.col(f"y.{k}") for k in keys(by)] + \
+        [F.col("x._g") == F.col("y._g"), F.col("x.ordinal") < F.col("y.ordinal")]
+    pairs = a.join(b, cond).select(*[F.col(f"x.{k}").alias(k) for k in keys(by)],
+                                   F.col("x.column").alias("column_a"), F.col("y.column").alias("column_b"),
+                                   F.col("x.ordinal").alias("ordinal_a"), F.col("y.ordinal").alias("ordinal_b"),
+                                   F.col("x.row_count").alias("row_count"))
+    return drop_group_key(pairs, by)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from veritable.functions.columns import col, missing, pct
 from veritable.operators.common import (GROUP_KEY, data_fields, drop_group_key, group_agg, keys,
                                         with_group_key, with_row_of)
-from veritable.operators.duplicates import column_agreement, row_duplicate_counts
+from veritable.operators.duplicates import (PAIR_CHUNK, column_agreement, identical_column_groups,
+                                            row_duplicate_counts)
 from veritable.operators.profile import column_value_stats
 
 # Deductions from 100: (weight, metric, cap), applied in this order.
@@ -75,8 +76,11 @@ def _cell_and_pair_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
     Columns: keys, row_count, missing_cells, rows_with_missing, identical_pairs, left_columns
     (distinct left-hand columns L) and pair_columns (every column in an identical pair).
     """
+    n_fields = len(data_fields(df, by))
+    if n_fields * (n_fields - 1) // 2 > PAIR_CHUNK:
+        return _wide_metrics(df, by)
     a = column_agreement(df, by, extra=_cell_counters(df, by))
-    if len(data_fields(df, by)) < 2:
+    if n_fields < 2:
         cells = group_agg(df, by, F.count(F.lit(1)).cast("long").alias("row_count"), *_cell_counters(df, by))
         return cells.select(*keys(by), "row_count", "missing_cells", "rows_with_missing",
                             F.lit(0).cast("long").alias("identical_pairs"), F.lit(0).cast("long").alias("left_columns"),
@@ -96,6 +100,25 @@ def _cell_and_pair_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return one
 
 
+def _wide_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The counters of :func:`_cell_and_pair_metrics` for wide tables, via column fingerprints."""
+    cells = group_agg(df, by, F.count(F.lit(1)).cast("long").alias("row_count"), *_cell_counters(df, by))
+    ident = with_group_key(identical_column_groups(df, by), by)
+    both_ends = F.array(F.struct("ordinal_a", "column_a"),
+                        F.struct(F.col("ordinal_b").alias("ordinal_a"), F.col("column_b").alias("column_a")))
+    per_group = ident.groupBy(*keys(by)).agg(
+        F.count(F.lit(1)).cast("long").alias("identical_pairs"),
+        F.count_distinct("column_a").cast("long").alias("left_columns"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(both_ends)))).alias("_pcols"))
+    per_group = per_group.select(*keys(by), "identical_pairs", "left_columns",
+                                 F.col("_pcols.column_a").alias("pair_columns"))
+    out = cells.join(per_group, keys(by), "left")
+    return out.select(*keys(by), "row_count", "missing_cells", "rows_with_missing",
+                      F.coalesce("identical_pairs", F.lit(0)).cast("long").alias("identical_pairs"),
+                      F.coalesce("left_columns", F.lit(0)).cast("long").alias("left_columns"),
+                      F.coalesce("pair_columns", F.array().cast("array<string>")).alias("pair_columns"))
+
+
 def _repeat_metrics(df: DataFrame, by: Sequence[str]) -> DataFrame:
     stats = column_value_stats(df, by)
     per_group = stats.groupBy(*[col(b) for b in by]).agg(
