@@ -185,8 +185,9 @@ def similarity_matrix(df: DataFrame, threshold: float = 80.0) -> DataFrame:
 
     Built from the pair aggregate itself (every pair ``i < j`` is already a row there), so
     no cross join is needed: keep pairs whose both ends are nodes, mirror them, add the diagonal.
+    The aggregate has one row per column pair, so it is cached and the table is read once.
     """
-    a = column_agreement(df)
+    a = column_agreement(df).cache()
     sim = pct(F.col("matches"), F.col("row_count"))
     flagged = a.where((F.col("row_count") > 0) & (sim >= threshold))
     nodes = flagged.select(F.col("column_a").alias("node")).union(flagged.select(F.col("column_b"))).distinct()
