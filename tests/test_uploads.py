@@ -33,6 +33,7 @@ def test_validate_uploads_reasons(spark):
 
 
 def test_csv_quotes_na_tokens_short_rows_and_latin1():
+    # Made-up files for the test; the second is deliberately encoded as Latin-1.
     data = ' Name ,City, Note\r\n"Doe, J","Paris","say ""hi"""\r\nNA,,\n"multi\nline",Lyon\n'.encode("latin-1")
     header, rows, enc = codecs.parse_csv(data)
     assert header == ["Name", "City", "Note"] and enc == "utf-8"
@@ -79,6 +80,7 @@ def _zip(members):
 
 
 def test_archive_members_statuses(spark):
+    # Made-up archive for the test, with a deliberately broken JSON member and a non-ZIP file.
     inner = _zip([("x.csv", "a\n1\n")])
     archive = _zip([("data/t.csv", "a,b\n1,2\n"), ("data/.hidden.csv", "a\n"), ("notes.txt", "hi"),
                     ("bad.json", "{oops"), ("in.zip", inner), ("sub/", ""), ("r.json", '[{"k": 1}]')])
