@@ -118,3 +118,12 @@ EMPLOYEES_MODE_FILLED_SQL = "WITH " + ", ".join(
     (f"coalesce({c}, (SELECT v FROM m_{c})) AS {c}" if c in _EMPLOYEE_TEXT else c)
     for c in ["employee_id", "first_name", "last_name", "department", "job_title", "salary", "national_id",
               "tax_id", "gender", "licence_number", "email"]) + " FROM employees"
+
+_DATASET_COLUMNS = ["id", "name", "file_path", "upload_time", "file_size", "row_count", "column_count", "file_type",
+                    "status", "is_folder", "parent_dataset_id"]
+
+DATASET_SPARSE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS ordinal, "
+    f"CASE WHEN count(*) > 0 THEN (count(*) - count({c})) * 100.0 / count(*) END AS missing_percentage, "
+    f"coalesce((count(*) - count({c})) * 100.0 / nullif(count(*), 0) > 50, false) AS dropped FROM datasets"
+    for i, c in enumerate(_DATASET_COLUMNS))

@@ -48,4 +48,5 @@ REFERENCE_SQL = {
     "ledger_status_stream": streams.DAILY_STATUS_TOTALS_SQL,
     "register_uploads_stream": streams.ACCEPTED_UPLOADS_SQL,
     "export_csv": exports.LEADS_ROUND_TRIP_SQL,
+    "drop_sparse_columns": cleaning.DATASET_SPARSE_REPORT_SQL,
 }
