@@ -290,3 +290,27 @@ SELECT h.row_count, h.column_count, h.missing_cells, h.missing_percentage, d.uni
        2 AS numeric_columns, 9 AS categorical_columns, 0 AS datetime_columns
 FROM h, d
 """
+
+
+def similarity_matrix_sql(table: str, kinds: dict[str, str], threshold: float = 80.0) -> str:
+    """DuckDB SQL for the symmetric similarity matrix over columns in identical or similar pairs."""
+    cols = list(kinds)
+    parts = []
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            a, b = _text(cols[i], kinds[cols[i]]), _text(cols[j], kinds[cols[j]])
+            parts.append(f"SELECT '{cols[i]}' AS a, '{cols[j]}' AS b, count_if({a} IS NOT DISTINCT FROM {b}) AS m, "
+                         f"count(*) AS n FROM {table}")
+    return ("WITH p AS (" + " UNION ALL ".join(parts) + f"""),
+f AS (SELECT * FROM p WHERE n > 0 AND m * 100.0 / n >= {threshold}),
+nodes AS (SELECT a AS c FROM f UNION SELECT b FROM f),
+mirrored AS (SELECT a, b, m, n FROM p UNION ALL SELECT b, a, m, n FROM p)
+SELECT x.c AS row_column, y.c AS col_column,
+       CASE WHEN x.c = y.c THEN 100.0 WHEN mirrored.m = mirrored.n THEN 100.0
+            WHEN mirrored.m * 100.0 / mirrored.n >= {threshold} THEN round(mirrored.m * 100.0 / mirrored.n, 2) ELSE 0.0 END
+         AS similarity
+FROM nodes x JOIN nodes y ON true LEFT JOIN mirrored ON mirrored.a = x.c AND mirrored.b = y.c
+""")
+
+
+LEDGER_SIMILARITY_MATRIX_SQL = similarity_matrix_sql("transactions", _LEDGER_KINDS)

@@ -49,4 +49,5 @@ REFERENCE_SQL = {
     "register_uploads_stream": streams.ACCEPTED_UPLOADS_SQL,
     "export_csv": exports.LEADS_ROUND_TRIP_SQL,
     "drop_sparse_columns": cleaning.DATASET_SPARSE_REPORT_SQL,
+    "similarity_matrix": profiling.LEDGER_SIMILARITY_MATRIX_SQL,
 }
