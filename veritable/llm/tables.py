@@ -12,12 +12,16 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
                        F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
-def vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector`` (array of double, null where it is unusable).
+def vectors(table: DataFrame, *others: str) -> DataFrame:
+    """``vec_id``, ``vector`` (null where it is unusable) and the named other columns of a table of embeddings.
 
-    A vector is unusable when it is null, has length zero, or holds a null, NaN or infinite component.
+    A vector is unusable when it is null or zero, or holds a null, NaN or infinite component. Single
+    precision is kept as it is; any other numbers become double.
     """
-    vector = table[vector_col].cast("array<double>")
+    vector = table["embedding"]
+    if dict(table.dtypes)["embedding"] != "array<float>":
+        vector = vector.cast("array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists(vector, lambda x: x != 0)
-    return table.select(table[id_col].cast("long").alias("vec_id"), F.when(usable, vector).alias("vector"))
+    return table.select(table["vec_id"].cast("long").alias("vec_id"), F.when(usable, vector).alias("vector"),
+                        *[table[name] for name in others])
