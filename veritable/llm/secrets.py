@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ RANDOM_STRING = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-
 KINDS = ("assign", "access", "hex", "random")
 #: A value with this many owners or more is a copied example.
 COPIED_OWNERS = 3
+#: What a masked credential is replaced by.
+MASK = "[secret]"
 FOUND = ("doc_id long, repository string, owner string, "
          "spans array<struct<start: int, rank: int, end: int, hash: binary>>")
 SPAN = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("end", pa.int32()), ("hash", pa.binary())])
@@ -83,6 +87,34 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     return found.select("row", "doc_id").join(judged, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
+def masked(text: str, spans: np.ndarray) -> str:
+    """A text with each stretch covered by spans, given in order of their start, replaced by ``MASK``."""
+    parts, end = [], 0
+    for span in spans:
+        if span["start"] >= end:
+            parts += [text[end: span["start"]], MASK]
+        end = max(end, span["end"])
+    return "".join([*parts, text[end:]])
+
+
+def without_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    """``docs`` with every credential masked that isn't a copied example; ``n_chars``, if there, is counted anew."""
+    key = F.xxhash64("doc_id", "text")
+    live = find_secrets(docs.withColumn("doc_id", key), repository, owner).select(
+        F.col("doc_id").alias("text_key"), F.filter("spans", lambda x: ~x["copied"]).alias("live_spans"))
+    live = live.where(F.size("live_spans") > 0).dropDuplicates(["text_key"])
+
+    @F.pandas_udf("string")
+    def mask(column: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([text if own is None else masked(text, own) for text, own in zip(column, spans, strict=True)], dtype=object)
+
+    found = docs.withColumn("text_key", key).join(live, "text_key", "left").withColumn("text", mask("text", "live_spans"))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(F.col("live_spans").isNull(), F.col("n_chars"))
+                                 .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return found.select(docs.columns)
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")

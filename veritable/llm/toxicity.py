@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,6 +156,15 @@ def score_documents(docs: DataFrame, model: SentenceModel) -> DataFrame:
     return texts(docs).mapInArrow(score, SCORED)
 
 
+def without_toxic(docs: DataFrame, model: SentenceModel) -> DataFrame:
+    """The rows of ``docs`` whose text scores below the toxic score; all columns stay."""
+    @F.pandas_udf("double")
+    def score(column: pd.Series) -> pd.Series:
+        return column.map(lambda text: model.score(text or "")[0]).astype(float)
+
+    return docs.where(score("text") < TOXIC_SCORE)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the quarter whose labels are never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
