@@ -294,4 +294,5 @@ def identical_column_groups(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                                    F.col("x.column").alias("column_a"), F.col("y.column").alias("column_b"),
                                    F.col("x.ordinal").alias("ordinal_a"), F.col("y.ordinal").alias("ordinal_b"),
                                    F.col("x.row_count").alias("row_count"))
-    return drop_group_key(pairs, by)
+    # A column can equal the first columns of several candidate groups, which then name the same pair.
+    return drop_group_key(pairs.distinct(), by)

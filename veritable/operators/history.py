@@ -44,10 +44,9 @@ def recent_datasets(datasets: DataFrame, insights: DataFrame, limit: int = 10) -
 
 def decode_column_list(text: Column) -> Column:
     """A stored JSON list of column names as an array; empty unless it is a JSON list of strings."""
-    parsed = F.from_json(text, "array<string>")
-    looks_like_strings = F.coalesce(text.rlike(r'^\s*\[\s*("([^"\\]|\\.)*"\s*(,\s*"([^"\\]|\\.)*"\s*)*)?\]\s*$'),
-                                    F.lit(False))
-    return F.when(looks_like_strings & parsed.isNotNull(), parsed).otherwise(F.array().cast("array<string>"))
+    items = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    names = F.transform(items, lambda item: F.when(F.schema_of_variant(item) == "STRING", item.cast("string")))
+    return F.when(F.forall(names, lambda name: name.isNotNull()), names).otherwise(F.array().cast("array<string>"))
 
 
 def dataset_details(datasets: DataFrame, insights: DataFrame, checks: DataFrame) -> DataFrame:

@@ -25,11 +25,23 @@ def json_candidate(text: Column) -> Column:
     return F.when(has_both, F.when(last >= first, F.substring(text, first, last - first + 1)).otherwise(F.lit("")))
 
 
+def strict_json(text: Column) -> Column:
+    """The text as a variant if it is exactly one JSON value, else NULL.
+
+    Spark's parser ignores what follows the first value. What closes a list early does not close an object
+    early, so text that is valid inside both, and is one item of the list, has nothing after its value.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    one = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(one, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def parse_answer(text: Column) -> dict[str, Column]:
     """Columns ``parsed``, ``summary``, ``domain``, ``confidence`` and ``object`` for one answer."""
     t = F.coalesce(text, F.lit(""))
     cand = json_candidate(t)
-    v = F.try_parse_json(cand)
+    v = strict_json(cand)
     parsed = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
 
     def text_field(name: str) -> Column:
@@ -99,7 +111,8 @@ def _field_items(text: Column) -> Column:
     as_object = F.flatten(F.transform(entries, per_key))
     as_text = F.array(F.struct(F.lit(None).cast("string").alias("category"), F.lit(1).alias("position"),
                                text.alias("text")))
-    return F.when(text.isNull(), F.array()).when(raw.isNotNull(), as_object).otherwise(as_text)
+    valid = strict_json(text).isNotNull() & raw.isNotNull()
+    return F.when(text.isNull(), F.array()).when(valid, as_object).otherwise(as_text)
 
 
 def insight_items(insights: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def order_statistics(df: DataFrame, columns: Sequence[str], ranks: dict[str, set[int]],
                      stats: dict[str, tuple[int, float, float]], buckets: int = 4096,
-                     collect_limit: int = 50_000, max_passes: int = 64) -> dict[tuple[str, int], float]:
+                     collect_limit: int = 50_000) -> dict[tuple[str, int], float]:
     """Exact values at the given 0-based ranks; ``stats`` gives (count, min, max) per column."""
     targets: list[_Target] = []
     for c in columns:
@@ -59,10 +59,8 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks: dict[str, set
             targets.append(t)
     values = _values(df, columns)
     index = {c: i for i, c in enumerate(columns)}
-    for _ in range(max_passes):
-        active = [t for t in targets if not t.done]
-        if not active:
-            break
+    # Every pass narrows each range, since its two ends fall into different buckets.
+    while any(not t.done for t in targets):
         cells = []
         for tid, t in enumerate(targets):
             if t.done:
@@ -72,6 +70,10 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks: dict[str, set
             if t.count <= collect_limit:
                 key = F.when(inside, v)
                 bucket = F.when(inside, F.lit(-1))
+            elif math.isinf(t.hi - t.lo):
+                # Infinite or extreme ends: set them apart first, then search what lies between.
+                bucket = F.when(inside, F.when(v == t.lo, 0).when(v == t.hi, 2).otherwise(1))
+                key = F.lit(None).cast("double")
             else:
                 width = F.lit(t.hi - t.lo)
                 bucket = F.when(inside, F.least(F.floor((v - F.lit(t.lo)) / width * F.lit(buckets)).cast("int"),
@@ -99,8 +101,6 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks: dict[str, set
                 seen += r.n
             else:
                 raise RuntimeError(f"rank {t.rank} of {t.column} not found")
-    if any(not t.done for t in targets):
-        raise RuntimeError("quantile search did not converge")
     return {(t.column, t.rank): t.value for t in targets}
 
 

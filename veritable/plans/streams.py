@@ -11,7 +11,7 @@ from veritable.streaming.registrations import run_registration
 
 def _aggregate(spark: SparkSession, tables_dir: str, table: str, job: str, aggregate) -> DataFrame:
     out = job_dir(spark, job, table_path(tables_dir, table))
-    stream = agg.file_stream(spark, tables_dir, f"{table}.parquet")
+    stream = agg.table_stream(spark, table_path(tables_dir, table))
     result = agg.run_complete_aggregate(stream, aggregate, out, job)
     return spark.read.parquet(result)
 
@@ -33,7 +33,7 @@ def ledger_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_uploads_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "register_uploads_stream", table_path(tables_dir, "uploads"))
-    registrations, _ = run_registration(agg.file_stream(spark, tables_dir, "uploads.parquet"), out)
+    registrations, _ = run_registration(agg.table_stream(spark, table_path(tables_dir, "uploads")), out)
     return spark.read.parquet(registrations).drop("batch")
 
 

@@ -24,6 +24,11 @@ NA_TOKENS = frozenset([
 
 SUPPORTED_MEMBER_TYPES = ("csv", "xlsx", "json")
 
+# Stands for a CR that ends no record while a CSV text is parsed; valid text never holds a lone surrogate.
+LONE_CR = "\udc0d"
+
+csv.field_size_limit(2 ** 31 - 1)  # the module's own limit is 131,072 characters
+
 
 class ParseError(ValueError):
     """A file that does not parse as its type."""
@@ -47,11 +52,14 @@ def extension_of(name: str) -> str:
 def parse_csv(data: bytes) -> tuple[list[str], list[list[str | None]], str]:
     """Header names (stripped), data records (NA tokens as None, padded to the header) and encoding."""
     text, encoding = decode_text(data)
+    marked = re.sub(r"\r(?!\n)", LONE_CR, text)
     try:
-        records = [r for r in csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
+        records = [r for r in csv.reader(io.StringIO(marked, newline=""), delimiter=",", quotechar='"',
                                          doublequote=True, strict=False) if r]
     except csv.Error as exc:
         raise ParseError(str(exc)) from exc
+    if LONE_CR in marked:
+        records = [[v.replace(LONE_CR, "\r") for v in r] for r in records]
     if not records:
         raise ParseError("no header record")
     header = [h.strip() for h in records[0]]
@@ -66,8 +74,22 @@ def parse_csv(data: bytes) -> tuple[list[str], list[list[str | None]], str]:
 
 # ---------------------------------------------------------------- JSON
 
+class Number(str):
+    """A JSON number as its source text, which floats would round."""
+
+
+def _no_constant(name: str):
+    raise ParseError(f"{name} is not JSON")
+
+
 def compact_json(value) -> str:
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact_json(k)}:{compact_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
 
 def json_text(value) -> str | None:
@@ -75,7 +97,7 @@ def json_text(value) -> str | None:
     if value is None:
         return None
     if isinstance(value, str):
-        return value
+        return str(value)
     return compact_json(value)
 
 
@@ -92,7 +114,7 @@ def parse_json_records(data: bytes) -> list[list[tuple[str, str | None]]]:
     """Records as ``(field, value)`` lists: a root array is one record per element with nested
     objects flattened to dotted paths; a root object is one record with nested values kept whole."""
     try:
-        doc = json.loads(data.decode("utf-8"))
+        doc = json.loads(data.decode("utf-8"), parse_int=Number, parse_float=Number, parse_constant=_no_constant)
     except (UnicodeDecodeError, json.JSONDecodeError) as exc:
         raise ParseError(str(exc)) from exc
     if isinstance(doc, list):
@@ -385,13 +407,13 @@ def parse_member(name: str, data: bytes) -> tuple[list[str], list[list[str | Non
             for f, _ in rec:
                 fields.setdefault(f, None)
         header = list(fields)
-        return header, [[dict(rec).get(f) for f in header] for rec in records]
+        return header, [[rec.get(f) for f in header] for rec in map(dict, records)]
     if ext == "xlsx":
         return parse_xlsx(data)
     raise ParseError(f"unsupported member type: {ext}")
 
 
-def archive_members(data: bytes, max_member_bytes: int = 104857600):
+def archive_members(data: bytes):
     """Yield one dict per member file of a ZIP (directories and dot-files skipped).
 
     Each dict has ``relative_path``, ``size``, ``extension``, ``status``, ``error`` and, for
@@ -411,8 +433,6 @@ def archive_members(data: bytes, max_member_bytes: int = 104857600):
                       "status": "unsupported", "error": None, "header": None, "rows": None}
             if ext in SUPPORTED_MEMBER_TYPES:
                 try:
-                    if info.file_size > max_member_bytes:
-                        raise ParseError("member too large")
                     header, rows = parse_member(info.filename, archive.read(info))
                     member.update(status="processed", header=header, rows=rows)
                 except Exception as exc:  # any decoding failure marks only this member

@@ -4,7 +4,8 @@ Files arrive as rows of an ``uploads`` table (``upload_id``, ``file_path``, ``si
 ``modified_at``, ``content``). Selection and validation are column expressions; decoding
 runs in Python workers through ``mapInPandas``, one file at a time inside Arrow batches
 capped by ``spark.sql.execution.arrow.maxBytesPerBatch``, so files are spread over all
-executors and a single file is bounded by the upload size limit.
+executors. Results leave in frames of a bounded number of rows. A file that does not decode
+gives no rows, whatever the error, and never stops the job.
 
 Parsed tables come out in long format, one row per cell, because every upload has its own
 schema. Row 0 of each parsed file carries its header, so header-only files keep their shape.
@@ -12,7 +13,8 @@ schema. Row 0 of each parsed file carries its header, so header-only files keep
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,36 @@ MEMBERS_SCHEMA = ("upload_id bigint, relative_path string, size bigint, extensio
 MEMBER_CELLS_SCHEMA = ("upload_id bigint, relative_path string, row_number bigint, column_number int, "
                        "column_name string, value string")
 
+#: Rows of one frame that a decoder hands to Spark.
+FRAME_ROWS = 50_000
+
+
+def decoded(read: Callable[..., Iterable[tuple]], inputs: Sequence[str], schema: str) -> Callable:
+    """A ``mapInPandas`` function giving the rows that ``read(upload_id, *inputs)`` makes of each file."""
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
+            for file in zip(batch["upload_id"], *[batch[name] for name in inputs]):
+                try:
+                    found = read(*file)
+                except Exception:  # a damaged file can raise anything in the decoders
+                    continue
+                yield from found
+
+    def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left = rows(batches)
+        while chunk := list(islice(left, FRAME_ROWS)):
+            yield pd.DataFrame(chunk, columns=names)
+    return frames
+
+
+def cells_of(prefix: tuple, header: list[str], rows: list[list[str | None]], suffix: tuple = ()) -> Iterator[tuple]:
+    """The cells of one parsed table, with its header as row 0."""
+    for r, cells in enumerate([header] + rows):
+        for c, name in enumerate(header):
+            yield (*prefix, r, c + 1, name, cells[c], *suffix)
+
 
 # ---------------------------------------------------------------- validation
 
@@ -71,26 +103,11 @@ def of_types(uploads: DataFrame, types: Sequence[str], non_empty: bool = False)
 
 # ---------------------------------------------------------------- CSV
 
-def _csv_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from veritable.sources.codecs import ParseError, parse_csv
-
-    for batch in batches:
-        out: dict[str, list] = {k: [] for k in ["upload_id", "row_number", "column_number", "column_name",
-                                                 "value", "encoding"]}
-        for uid, data in zip(batch["upload_id"], batch["content"]):
-            try:
-                header, rows, encoding = parse_csv(bytes(data))
-            except ParseError:
-                continue
-            for r, cells in enumerate([header] + rows):
-                for c, name in enumerate(header):
-                    out["upload_id"].append(uid)
-                    out["row_number"].append(r)
-                    out["column_number"].append(c + 1)
-                    out["column_name"].append(name)
-                    out["value"].append(cells[c])
-                    out["encoding"].append(encoding)
-        yield pd.DataFrame(out)
+def _csv_cells(uid: int, data: bytes) -> Iterator[tuple]:
+    from veritable.sources.codecs import parse_csv
+
+    header, rows, encoding = parse_csv(bytes(data))
+    return cells_of((uid,), header, rows, (encoding,))
 
 
 def csv_cells(uploads: DataFrame, with_header: bool = False) -> DataFrame:
@@ -99,42 +116,31 @@ def csv_cells(uploads: DataFrame, with_header: bool = False) -> DataFrame:
     With ``with_header`` the header record is included as row 0 (its values are the names).
     """
     files = of_types(uploads, ["csv"], non_empty=True)
-    cells = files.mapInPandas(_csv_cells, CELLS_SCHEMA)
+    cells = files.mapInPandas(decoded(_csv_cells, ["content"], CELLS_SCHEMA), CELLS_SCHEMA)
     return cells if with_header else cells.where(F.col("row_number") >= 1)
 
 
 # ---------------------------------------------------------------- record formats
 
-def _records(kind: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _records(kind: str) -> Callable[[int, bytes], Iterator[tuple]]:
+    def read(uid: int, data: bytes) -> Iterator[tuple]:
         from veritable.sources import codecs
 
         parse = {"json": codecs.parse_json_records, "xml": codecs.parse_xml_records,
                  "yaml": codecs.parse_yaml_records}[kind]
-        for batch in batches:
-            out: dict[str, list] = {"upload_id": [], "record_number": [], "field": [], "value": []}
-            for uid, data in zip(batch["upload_id"], batch["content"]):
-                try:
-                    records = parse(bytes(data))
-                except codecs.ParseError:
-                    continue
-                # Record 0 marks a file that parsed, so files without records keep a row.
-                out["upload_id"].append(uid)
-                out["record_number"].append(0)
-                out["field"].append(None)
-                out["value"].append(None)
-                for n, rec in enumerate(records, start=1):
-                    for field, value in rec:
-                        out["upload_id"].append(uid)
-                        out["record_number"].append(n)
-                        out["field"].append(field)
-                        out["value"].append(value)
-            yield pd.DataFrame(out)
-    return run
+        return fields(uid, parse(bytes(data)))
+
+    def fields(uid: int, records: list[list[tuple[str, str | None]]]) -> Iterator[tuple]:
+        # Record 0 marks a file that parsed, so files without records keep a row.
+        yield uid, 0, None, None
+        for n, record in enumerate(records, start=1):
+            for field, value in record:
+                yield uid, n, field, value
+    return read
 
 
 def _record_fields(uploads: DataFrame, types: Sequence[str], kind: str, with_marker: bool) -> DataFrame:
-    fields = of_types(uploads, types).mapInPandas(_records(kind), RECORDS_SCHEMA)
+    fields = of_types(uploads, types).mapInPandas(decoded(_records(kind), ["content"], RECORDS_SCHEMA), RECORDS_SCHEMA)
     return fields if with_marker else fields.where(F.col("record_number") >= 1)
 
 
@@ -153,30 +159,14 @@ def yaml_fields(uploads: DataFrame) -> DataFrame:
     return _record_fields(uploads, ["yaml", "yml"], "yaml", False)
 
 
-def _table_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from veritable.sources.codecs import ParseError, extension_of, parse_csv, parse_member
-
-    for batch in batches:
-        out: dict[str, list] = {k: [] for k in ["upload_id", "row_number", "column_number", "column_name",
-                                                 "value", "encoding"]}
-        for uid, path, data in zip(batch["upload_id"], batch["file_path"], batch["content"]):
-            raw = bytes(data)
-            try:
-                if extension_of(path) == "csv":
-                    header, rows, encoding = parse_csv(raw)
-                else:
-                    (header, rows), encoding = parse_member(path, raw), None
-            except ParseError:
-                continue
-            for r, cells in enumerate([header] + rows):
-                for c, name in enumerate(header):
-                    out["upload_id"].append(uid)
-                    out["row_number"].append(r)
-                    out["column_number"].append(c + 1)
-                    out["column_name"].append(name)
-                    out["value"].append(cells[c])
-                    out["encoding"].append(encoding)
-        yield pd.DataFrame(out)
+def _table_cells(uid: int, path: str, data: bytes) -> Iterator[tuple]:
+    from veritable.sources.codecs import extension_of, parse_csv, parse_member
+
+    if extension_of(path) == "csv":
+        header, rows, encoding = parse_csv(bytes(data))
+    else:
+        (header, rows), encoding = parse_member(path, bytes(data)), None
+    return cells_of((uid,), header, rows, (encoding,))
 
 
 def table_cells(uploads: DataFrame, types: Sequence[str] = TABLE_TYPES) -> DataFrame:
@@ -185,7 +175,7 @@ def table_cells(uploads: DataFrame, types: Sequence[str] = TABLE_TYPES) -> DataF
     JSON columns are the distinct field paths in first-seen order; absent fields are NULL.
     """
     files = of_types(uploads, types, non_empty=False).select("upload_id", "file_path", "content")
-    return files.mapInPandas(_table_cells, CELLS_SCHEMA)
+    return files.mapInPandas(decoded(_table_cells, ["file_path", "content"], CELLS_SCHEMA), CELLS_SCHEMA)
 
 
 # ---------------------------------------------------------------- text
@@ -195,70 +185,48 @@ def text_lines(uploads: DataFrame) -> DataFrame:
     files = of_types(uploads, ["txt", "log", "md"])
     raw = F.col("content").cast("string")
     text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode("content", "ISO-8859-1"))
-    body = F.regexp_replace(text, r"\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     split = F.when(F.length(text) == 0, F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
     lines = files.select("upload_id", F.posexplode(split).alias("pos", "line"), F.size(split).alias("line_count"))
     return lines.select("upload_id", (F.col("pos") + 1).cast("long").alias("line_number"),
-                        F.regexp_replace("line", "\r$", "").alias("line"),
+                        F.regexp_replace("line", r"\r\z", "").alias("line"),
                         F.col("line_count").cast("long").alias("line_count"))
 
 
 # ---------------------------------------------------------------- archives
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from veritable.sources.codecs import ParseError, archive_members
+def _members(uid: int, data: bytes) -> list[tuple]:
+    from veritable.sources.codecs import archive_members
 
-    for batch in batches:
-        rows = []
-        for uid, data in zip(batch["upload_id"], batch["content"]):
-            try:
-                members = list(archive_members(bytes(data)))
-            except ParseError:
-                continue
-            # A member-less row marks an archive that opened, so empty archives still count.
-            rows.append((uid, None, None, None, "archive", None, None, None))
-            for m in members:
-                shape_rows = len(m["rows"]) if m["rows"] is not None else None
-                shape_cols = len(m["header"]) if m["header"] is not None else None
-                rows.append((uid, m["relative_path"], m["size"], m["extension"], m["status"], m["error"],
-                             shape_rows, shape_cols))
-        yield pd.DataFrame(rows, columns=["upload_id", "relative_path", "size", "extension", "status", "error",
-                                          "row_count", "column_count"])
+    # A member-less row marks an archive that opened, so empty archives still count.
+    rows = [(uid, None, None, None, "archive", None, None, None)]
+    for m in archive_members(bytes(data)):
+        shape = (len(m["rows"]), len(m["header"])) if m["header"] is not None else (None, None)
+        rows.append((uid, m["relative_path"], m["size"], m["extension"], m["status"], m["error"], *shape))
+    return rows
 
 
 def archive_listing(uploads: DataFrame, with_marker: bool = False) -> DataFrame:
     """Every member file of each ZIP upload that opens, with size, status and parsed shape."""
-    listing = of_types(uploads, ["zip"]).mapInPandas(_members, MEMBERS_SCHEMA)
+    listing = of_types(uploads, ["zip"]).mapInPandas(decoded(_members, ["content"], MEMBERS_SCHEMA), MEMBERS_SCHEMA)
     return listing if with_marker else listing.where(F.col("relative_path").isNotNull())
 
 
-def _member_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _member_cells(uid: int, data: bytes) -> Iterator[tuple]:
     from veritable.sources.codecs import ParseError, archive_members
 
-    for batch in batches:
-        out: dict[str, list] = {k: [] for k in ["upload_id", "relative_path", "row_number", "column_number",
-                                                 "column_name", "value"]}
-        for uid, data in zip(batch["upload_id"], batch["content"]):
-            try:
-                members = [m for m in archive_members(bytes(data)) if m["status"] == "processed"]
-            except ParseError:
-                continue
-            for m in members:
-                header = m["header"]
-                for r, cells in enumerate([header] + m["rows"]):
-                    for c, name in enumerate(header):
-                        out["upload_id"].append(uid)
-                        out["relative_path"].append(m["relative_path"])
-                        out["row_number"].append(r)
-                        out["column_number"].append(c + 1)
-                        out["column_name"].append(name)
-                        out["value"].append(cells[c])
-        yield pd.DataFrame(out)
+    try:
+        for m in archive_members(bytes(data)):
+            if m["status"] == "processed":
+                yield from cells_of((uid, m["relative_path"]), m["header"], m["rows"])
+    except ParseError:
+        return
 
 
 def archive_cells(uploads: DataFrame) -> DataFrame:
     """Cells of every processed member of each ZIP upload (row 0 = header)."""
-    return of_types(uploads, ["zip"]).mapInPandas(_member_cells, MEMBER_CELLS_SCHEMA)
+    return of_types(uploads, ["zip"]).mapInPandas(
+        decoded(_member_cells, ["content"], MEMBER_CELLS_SCHEMA), MEMBER_CELLS_SCHEMA)
 
 
 def file_name(path: Column) -> Column:

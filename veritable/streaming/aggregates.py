@@ -30,6 +30,12 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table read as a stream, be it one file or a folder of part files."""
+    pattern = f"{path[:-1]}[{path[-1]}]"  # a stream takes a single file only by a pattern
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
+
+
 def daily_confidence(insights: DataFrame) -> DataFrame:
     return insights.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).cast("long").alias("insights"), F.sum("confidence_score").alias("confidence_sum"),
