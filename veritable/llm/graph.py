@@ -14,9 +14,10 @@ def components(links: DataFrame) -> DataFrame:
     Stars grow towards the smallest neighbour in turns, until nothing changes; the number of turns grows
     with the logarithm of the longest path. Each turn is checkpointed. Links from a node to itself are allowed.
     """
-    stars = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    alone = stars.where("a = b").select(F.col("a").alias("node"))
-    stars, before = cut_lineage(stars.where("a != b")), None
+    # Stored before it is split, so that finding the links runs once.
+    found = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    alone = found.where("a = b").select(F.col("a").alias("node"))
+    stars, before = found.where("a != b"), None
     while True:
         state = stars.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")).first()
         if state == before or not state.n:
