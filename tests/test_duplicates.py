@@ -106,3 +106,11 @@ def test_results_survive_repartitioning(frame):
     a = dup.row_duplicate_stats(frame).first()
     b = dup.row_duplicate_stats(frame.repartition(5)).first()
     assert a == b
+
+
+def test_rows_of_one_large_set_are_spread_and_flagged(spark):
+    df = spark.range(5_000).selectExpr("id AS pos", "if(id % 10 = 3, id, 0) AS a", "cast(null AS string) AS b")
+    got = dup.flag_duplicate_rows(df, "pos")
+    assert got.where("in_duplicate_set").count() == 4_500
+    assert [r.pos for r in got.where("in_duplicate_set and not is_repeat").collect()] == [0]
+    assert got.where("not is_repeat").count() == 501

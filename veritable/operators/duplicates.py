@@ -19,6 +19,8 @@ from veritable.operators.common import (data_fields, drop_group_key, group_agg,
 from veritable.operators.profile import value_counts
 
 PAIR_CHUNK = 256
+#: Parts over which the rows of one set of identical rows are spread.
+SET_PARTS = 64
 
 
 # ---------------------------------------------------------------- rows
@@ -63,14 +65,18 @@ def flag_duplicate_rows(df: DataFrame, position: str, carry: Sequence[str] = ())
     """Per row: whether it is in a set of identical rows, and whether it is not the first.
 
     ``position`` names a column holding the row's position; it is not compared. The set
-    sizes and first positions come from one aggregate keyed by the row itself, joined back
-    on that key (a struct, so NULL fields match); AQE splits a hot key's join partition.
+    sizes and first positions are aggregated per set and part, summed over the parts, and joined
+    back on both (the row is a struct, so NULL fields match), so a set that holds a large share
+    of the table is spread over ``SET_PARTS`` join keys.
     """
     fields = [f for f in df.schema.fields if f.name != position]
     key = F.struct(*[nan_as_null(f.name, f.dataType).alias(f.name) for f in fields])
-    keyed = df.select(col(position).alias("_pos"), *[col(c).alias(c) for c in carry], key.alias("_row"))
-    sets = keyed.groupBy("_row").agg(F.count(F.lit(1)).alias("_count"), F.min("_pos").alias("_first"))
-    joined = keyed.join(sets, on="_row")
+    part = F.pmod(F.xxhash64(col(position)), F.lit(SET_PARTS))
+    keyed = df.select(col(position).alias("_pos"), *[col(c).alias(c) for c in carry], key.alias("_row"), part.alias("_part"))
+    parts = keyed.groupBy("_row", "_part").agg(F.count(F.lit(1)).alias("_count"), F.min("_pos").alias("_first"))
+    whole = Window.partitionBy("_row")
+    sets = parts.select("_row", "_part", F.sum("_count").over(whole).alias("_count"), F.min("_first").over(whole).alias("_first"))
+    joined = keyed.join(sets, on=["_row", "_part"])
     return joined.select(F.col("_pos").alias(position), *[col(c) for c in carry],
                          (F.col("_count") >= 2).alias("in_duplicate_set"),
                          (F.col("_pos") > F.col("_first")).alias("is_repeat"))
