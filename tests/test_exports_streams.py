@@ -32,6 +32,7 @@ def test_excel_export_splits_sheets(spark):
     header, body = parse_xlsx(open(manifest["g2"].path, "rb").read())
     assert header == ["grp", "n", "t"] and len(body) == 4
     assert len({r.path for r in manifest.values()}) == 2
+    assert not [name for name in os.listdir(out) if name.startswith("_sheets")]
 
 
 def _insights(spark, rows):

@@ -21,10 +21,7 @@ def export_excel_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One workbook per department of the HR export; returns the manifest of written workbooks."""
     employees = read_table(spark, tables_dir, "employees")
     out = run_dir(spark, "export_excel_by_group")
-    manifest = write_workbooks(employees, "department", out + "/workbooks")
-    # Writing happens once: the manifest is stored and read back, so later actions reuse it.
-    manifest.write.mode("overwrite").parquet(out + "/manifest")
-    return spark.read.parquet(out + "/manifest")
+    return write_workbooks(employees, "department", out + "/workbooks")
 
 
 # ---- reference SQL (DuckDB dialect): the round trip returns the table itself

@@ -10,6 +10,7 @@ output folder must be a file system every executor can write to (a shared mount)
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veritable.functions.columns import col
-from veritable.session import local_path
+from veritable.session import is_local_fs, local_path, materialize
 
 SHEET_ROWS = 1_048_575
 """Data rows per sheet: the format's 1,048,576-row limit minus the header row."""
@@ -55,13 +56,12 @@ def with_group_index(df: DataFrame, group: str) -> DataFrame:
     return joined.withColumn("_index", F.col("_offset") + F.col(_LOCAL)).drop(_PART, _LOCAL, "_offset", "_og", "_op")
 
 
-def _write_sheets(out_dir: str, header: list[str]):
+def _write_sheets(sheets_dir: str, header: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         from veritable.sources.codecs import _sheet_xml
 
         pdf = pdf.sort_values("_index")
-        path = os.path.join(out_dir, "_sheets", f"{uuid.uuid4().hex}.xml")
-        os.makedirs(os.path.dirname(path), exist_ok=True)
+        path = os.path.join(sheets_dir, f"{uuid.uuid4().hex}.xml")
         rows = [[None if (isinstance(v, float) and v != v) or v is None or v is pd.NA else v for v in r]
                 for r in pdf[header].itertuples(index=False, name=None)]
         with open(path, "w", encoding="utf-8") as fh:
@@ -78,29 +78,34 @@ def _assemble(out_dir: str):
         pdf = pdf.sort_values(_SHEET)
         path = os.path.join(out_dir, f"workbook-{uuid.uuid4().hex}.xlsx")
         write_xlsx_from_parts(path, list(pdf["part"]))
-        for part in pdf["part"]:
-            os.remove(part)
         return pd.DataFrame({_GROUP: [pdf[_GROUP].iloc[0]], "row_count": [int(pdf["rows"].sum())],
                              "sheet_count": [len(pdf)], "path": [path]})
     return run
 
 
 def export_excel_by_group(df: DataFrame, group: str, out_dir: str, sheet_rows: int = SHEET_ROWS) -> DataFrame:
-    """Write one XLSX workbook per value of ``group``; return the manifest of workbooks.
+    """Write one XLSX workbook per value of ``group``; return the stored manifest of workbooks.
 
-    Manifest columns: the group column, ``row_count``, ``sheet_count`` and ``path``.
+    Manifest columns: the group column, ``row_count``, ``sheet_count`` and ``path``. The finished sheets stay
+    until the manifest is stored, so a task that is run again finds them. A workbook that such a task
+    left behind is not in the manifest.
     """
+    if not is_local_fs(out_dir):
+        raise ValueError(f"workbooks need a folder mounted on every executor, not {out_dir}")
     folder = local_path(out_dir)
-    os.makedirs(folder, exist_ok=True)
+    sheets_dir = os.path.join(folder, f"_sheets-{uuid.uuid4().hex}")
+    os.makedirs(sheets_dir)
     header = [f.name for f in df.schema.fields]
     indexed = with_group_index(df, group).withColumn(_SHEET, F.floor(F.col("_index") / sheet_rows).cast("int"))
     sheets = indexed.groupBy(_GROUP, _SHEET).applyInPandas(
-        _write_sheets(folder, header), f"{_GROUP} {df.schema[group].dataType.simpleString()}, {_SHEET} int, "
+        _write_sheets(sheets_dir, header), f"{_GROUP} {df.schema[group].dataType.simpleString()}, {_SHEET} int, "
                                        "rows bigint, part string")
     group_type = df.schema[group].dataType.simpleString()
     manifest = sheets.groupBy(_GROUP).applyInPandas(
         _assemble(folder), f"{_GROUP} {group_type}, row_count bigint, sheet_count int, path string")
-    return manifest.withColumnRenamed(_GROUP, group)
+    stored = materialize(manifest.withColumnRenamed(_GROUP, group), "workbooks")
+    shutil.rmtree(sheets_dir)
+    return stored
 
 
 # ---------------------------------------------------------------- readers
