@@ -31,3 +31,14 @@ def test_empty_and_single(spark):
     df = spark.createDataFrame([(None, 5.0)], "a double, b double")
     got = exact_quantiles(df, ["a", "b"], [0.5])
     assert got == {"a": {0.5: None}, "b": {0.5: 5.0}}
+
+
+def test_infinite_neighbours_and_the_widest_range(spark):
+    inf = float("inf")
+    rows = [(-inf, 1.0, -1.7e308), (2.0, inf, 1.7e308)]
+    df = spark.createDataFrame(rows, "low double, high double, wide double")
+    got = exact_quantiles(df, ["low", "high", "wide"], [0.5])
+    assert got == {"low": {0.5: -inf}, "high": {0.5: inf}, "wide": {0.5: 0.0}}
+    wide = [(1.7e308 * (n - 500) / 500,) for n in range(1001)]
+    found = exact_quantiles(spark.createDataFrame(wide, "v double"), ["v"], [0.25], buckets=8, collect_limit=7)
+    assert found["v"][0.25] == wide[250][0]

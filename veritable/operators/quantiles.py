@@ -70,13 +70,14 @@ def order_statistics(df: DataFrame, columns: Sequence[str], ranks: dict[str, set
             if t.count <= collect_limit:
                 key = F.when(inside, v)
                 bucket = F.when(inside, F.lit(-1))
-            elif math.isinf(t.hi - t.lo):
-                # Infinite or extreme ends: set them apart first, then search what lies between.
+            elif math.isinf(t.lo) or math.isinf(t.hi):
+                # Infinite ends: set them apart first, then search what lies between.
                 bucket = F.when(inside, F.when(v == t.lo, 0).when(v == t.hi, 2).otherwise(1))
                 key = F.lit(None).cast("double")
             else:
-                width = F.lit(t.hi - t.lo)
-                bucket = F.when(inside, F.least(F.floor((v - F.lit(t.lo)) / width * F.lit(buckets)).cast("int"),
+                scale = 0.5 if math.isinf(t.hi - t.lo) else 1.0  # keeps the width of the widest ranges finite
+                width = F.lit(t.hi * scale - t.lo * scale)
+                bucket = F.when(inside, F.least(F.floor((v * scale - F.lit(t.lo * scale)) / width * F.lit(buckets)).cast("int"),
                                                 F.lit(buckets - 1)))
                 key = F.lit(None).cast("double")
             cells.append(F.struct(F.lit(tid).alias("tid"), bucket.alias("b"), key.alias("k"), v.alias("v")))
@@ -129,5 +130,11 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
                 continue
             pos = p * (n - 1)
             lo, hi = found[(c, math.floor(pos))], found[(c, math.ceil(pos))]
-            out[c][p] = lo if lo == hi else lo + (hi - lo) * (pos - math.floor(pos))
+            share = pos - math.floor(pos)
+            if lo == hi:
+                out[c][p] = lo
+            elif math.isinf(hi - lo):  # an infinite neighbour gives its own value
+                out[c][p] = lo * (1 - share) + hi * share
+            else:
+                out[c][p] = lo + (hi - lo) * share
     return out

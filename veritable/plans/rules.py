@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veritable.operators import rules
+from veritable.functions.columns import nan_as_null, type_class
+from veritable.operators import quantiles, rules
 from veritable.plans.profiling import UPLOADED_COLUMNS
 from veritable.session import read_table, table_path
 from veritable.sources.tables import FILE_COL, ROW_COL, drop_order, read_with_order
@@ -45,8 +46,30 @@ def approx_repeated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.approx_repeated_values(read_table(spark, tables_dir, "transactions"), support=0.01)
 
 
+def exact_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles and median of every numeric column of the ledger and the HR export.
+
+    NULL and NaN are skipped, infinite values count. Columns without values have null quantiles. Only
+    the answers, one row per column, are held by the driver.
+    """
+    rows = []
+    for name in ("transactions", "employees"):
+        table = read_table(spark, tables_dir, name)
+        numeric = [f for f in table.schema.fields if type_class(f.dataType) == "numeric"]
+        found = quantiles.exact_quantiles(table, [f.name for f in numeric], [0.25, 0.5, 0.75])
+        counts = table.agg(*[F.count(nan_as_null(f.name, f.dataType)) for f in numeric]).first()
+        rows += [(name, f.name, n, *found[f.name].values()) for f, n in zip(numeric, counts, strict=True)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, value_count long, q1 double, median double, q3 double")
+
+
 # ---- reference SQL (DuckDB dialect)
 
+NUMERIC_QUARTILES_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(v) AS value_count, quantile_cont(v, 0.25) AS q1,
+       quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+FROM (SELECT CASE WHEN NOT isnan({column}) THEN {column} END AS v FROM {table})"""
+    for table, column in [("transactions", "amount"), ("employees", "salary"), ("employees", "national_id")])
+
 LEDGER_AMOUNT_FENCES_SQL = """
 WITH v AS (SELECT CASE WHEN isnan(amount) THEN NULL ELSE amount END AS v FROM transactions),
 q AS (SELECT quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3, count(v) AS n FROM v)

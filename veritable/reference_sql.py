@@ -29,6 +29,7 @@ REFERENCE_SQL = {
     "folder_confidence_spread": history.FOLDER_CONFIDENCE_QUARTILES_SQL,
     "history_by_month": history.MONTHLY_HISTORY_SQL,
     "outlier_values": rules.LEDGER_AMOUNT_FENCES_SQL,
+    "exact_quantiles": rules.NUMERIC_QUARTILES_SQL,
     "value_patterns": rules.LEADS_VALUE_PATTERNS_SQL,
     "preview_rows": rules.FIRST_LEDGER_ROWS_SQL,
     "table_health": profiling.LEDGER_HEALTH_SQL,
