@@ -1,6 +1,8 @@
 """Vector search and near-duplicate vectors against brute force."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from veritable.llm import graph, near_vectors, nearest
@@ -71,6 +73,28 @@ def test_neighbours_have_high_recall_and_exact_scores(spark, data_root):
     assert hits >= 0.95 * 5 * len(found)
 
 
+def test_copies_and_recall_in_several_full_blocks(spark, tmp_path):
+    # Made-up vectors around 400 centres; a third of all rows are copies of one vector, with ids spread over the table.
+    draw, n = np.random.default_rng(3), 3 * nearest.VECTOR_BLOCK
+    data = (draw.normal(size=(400, 32))[draw.integers(400, size=n)] + 0.5 * draw.normal(size=(n, 32))).astype(np.float32)
+    data[::3] = data[0]
+    pq.write_table(pa.table({"vec_id": np.arange(n), "embedding": list(data)}), tmp_path / "vectors.parquet")
+    table = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    found = {}
+    for row in nearest.nearest_neighbours(table, table.where("vec_id % 500 = 0"), 5).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    assert set(found) == set(range(0, n, 500))
+    rows, hits = data / np.linalg.norm(data.astype(float), axis=1)[:, None], []
+    for query, near in found.items():
+        if query % 3 == 0:
+            assert near == [at for at in range(0, 18, 3) if at != query][:5]
+        else:
+            scores = rows @ rows[query]
+            scores[query] = -2
+            hits.append(len(set(near) & set(np.argsort(-scores, kind="stable")[:5])))
+    assert np.mean(hits) >= 0.95 * 5
+
+
 def test_few_tied_and_odd_vectors(spark):
     rows = [(n, [1.0, 2.0], 1, "x") for n in (4, 3, 2, 50)] + ODD
     table = spark.createDataFrame(rows, SCHEMA)

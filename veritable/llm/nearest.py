@@ -3,7 +3,7 @@
 A vector is described by how it orders a fixed set of pivots, nearest first: vectors that see the pivots in a
 similar order are near each other. Every pivot has an inverted file of the ranks that the vectors give
 it. A query opens the files of its nearest pivots, adds up the differences in rank (the footrule
-distance), and the best candidates are ranked again by their cosine.
+distance), and the best candidates are ranked again by their cosine. Equal vectors are indexed once.
 
 Queries and vectors are dealt into blocks, and each task searches one block of vectors for one block of queries.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veritable.llm.tables import vectors
-from veritable.session import read_table
+from veritable.session import materialize, read_table
 
 #: Pivots, taken from the table by a hash of the ids, and how many of them a query looks up.
 PIVOTS, OPENED = 256, 64
@@ -38,10 +38,11 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 
 class PermutationIndex:
-    """A block of vectors with an inverted file of ranks for each pivot."""
+    """A block of distinct vectors, each with the ids of its copies, and an inverted file of ranks for each pivot."""
 
-    def __init__(self, ids: np.ndarray, rows: np.ndarray, pivots: np.ndarray) -> None:
-        self.ids, self.rows, self.pivots = ids, rows, pivots
+    def __init__(self, copies: list[np.ndarray], rows: np.ndarray, pivots: np.ndarray) -> None:
+        self.copies, self.rows, self.pivots = copies, rows, pivots
+        self.ids = np.concatenate(copies)
         self.files = np.ascontiguousarray(self.ranks(rows).T)
 
     def ranks(self, rows: np.ndarray) -> np.ndarray:
@@ -52,16 +53,28 @@ class PermutationIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each query its number, and the ids and cosines of the ``k`` nearest found."""
-        kept = min(len(self.ids), max(LEAST, int(SHARE * len(self.ids))))
+        kept = min(len(self.rows), max(LEAST, int(SHARE * len(self.rows))))
         nearest = np.argsort(self.ranks(queries), axis=1)[:, :OPENED]
         for number, (query_id, query, pivots) in enumerate(zip(query_ids, queries, nearest, strict=True)):
             places = np.arange(len(pivots), dtype=np.int16)[:, None]
             footrule = np.abs(self.files[pivots] - places).sum(axis=0, dtype=np.int32)
-            near = np.argpartition(footrule, kept - 1)[:kept]
-            near = near[self.ids[near] != query_id]
+            near = np.flatnonzero(footrule <= np.partition(footrule, kept - 1)[kept - 1])
             scores = np.clip(self.rows[near] @ query, -1, 1)
-            best = np.lexsort((self.ids[near], -scores))[:k]
-            yield number, self.ids[near[best]], scores[best]
+            # Each vector gives an id at least, except where its only one is the query's own.
+            enough = min(len(near), k + np.count_nonzero(self.ids == query_id))
+            best = np.flatnonzero(scores >= np.partition(scores, -enough)[-enough])
+            copies = [self.copies[at] for at in near[best]]
+            ids, scores = np.concatenate(copies), np.repeat(scores[best], [len(x) for x in copies])
+            ids, scores = ids[ids != query_id], scores[ids != query_id]
+            best = np.lexsort((ids, -scores))[:k]
+            yield number, ids[best], scores[best]
+
+
+def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
+    """Each distinct ``vector`` with its smallest ``vec_id`` and, as ``copies``, its ``k`` + 1 smallest: a query leaves out its own."""
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    return (rows.withColumn("place", place).where(F.col("place") <= k + 1)
+            .groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("copies")))
 
 
 def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -71,7 +84,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int) -> DataFram
     nearest first and ties to the smaller id. Rows with a query's own id are not its neighbours. Vectors
     that are null, zero or not finite take no part; all others must have the same length.
     """
-    rows = vectors(table).where("vec_id is not null and vector is not null")
+    rows = materialize(distinct_vectors(vectors(table).where("vec_id is not null and vector is not null"), k), "distinct_vectors")
     asked = vectors(queries).where("vec_id is not null and vector is not null")
     pivots = [row.vector for row in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]
     pivots = unit(np.array(pivots, float)) if pivots else np.zeros((0, 1))
@@ -83,7 +96,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int) -> DataFram
         if is_query.all() or not is_query.any():
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids, data = group["vec_id"].to_numpy(), unit(as_matrix(group["vector"]))
-        index = PermutationIndex(ids[~is_query], data[~is_query], pivots)
+        index = PermutationIndex(group["copies"][~is_query].to_list(), data[~is_query], pivots)
         found = list(index.search(ids[is_query], data[is_query], k))
         return pd.DataFrame({"query_id": np.repeat(ids[is_query], [len(x) for _, x, _ in found]),
                              "vec_id": np.concatenate([x for _, x, _ in found]),
@@ -95,9 +108,9 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int) -> DataFram
         return F.pmod(F.xxhash64("vec_id"), F.lit({"row": row_blocks, "query": query_blocks}[own])).cast("int"), other
 
     own, others = blocks(query_blocks, "row")
-    placed = rows.select("vec_id", "vector", F.lit(False).alias("is_query"), own.alias("row_block"), others.alias("query_block"))
+    placed = rows.select("vec_id", "vector", "copies", F.lit(False).alias("is_query"), own.alias("row_block"), others.alias("query_block"))
     own, others = blocks(row_blocks, "query")
-    placed = placed.unionByName(asked.select("vec_id", "vector", F.lit(True).alias("is_query"), own.alias("query_block"),
+    placed = placed.unionByName(asked.select("vec_id", "vector", F.lit(None).alias("copies"), F.lit(True).alias("is_query"), own.alias("query_block"),
                                              others.alias("row_block")))
     found = placed.groupBy("row_block", "query_block").applyInPandas(search, FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
