@@ -26,7 +26,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 #: A long string with digits and letters of both cases, as random keys have.
 RANDOM_STRING = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])"
-                           r"[A-Za-z0-9+/_-]{24,128}(?![A-Za-z0-9+/_-])")
+                           r"[A-Za-z0-9+/_-]{24,}(?![A-Za-z0-9+/_-])")
 #: The kinds of credential, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 #: A value with this many owners or more is a copied example.
