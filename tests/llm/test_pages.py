@@ -54,3 +54,19 @@ def test_odd_pages(spark):
     assert found[:5] == [(1, ""), (2, ""), (3, "plain text"), (4, "deep"), (4, "deep")]
     assert len(found[5][1]) == 60000 * 5 - 1
     assert pages.main_texts(table.limit(0)).count() == 0
+
+
+def test_template_lines_up_around_long_articles():
+    # Made-up articles of different length, with unmarked notices before and after.
+    def long_page(number):
+        return f"<body><p>Welcome</p>{''.join(f'<p>line {number} {n}</p>' for n in range(250 + 30 * number))}<p>All rights reserved</p></body>"
+
+    found = pages.main_text(long_page(0), [long_page(number) for number in range(1, 5)])
+    assert found == "\n".join(f"line 0 {n}" for n in range(250))
+
+
+def test_left_out_elements_stay_out_at_any_depth():
+    inner = "<p>before</p><nav><div>menu</div></nav><script>code</script><div class='advert'><p>buy</p></div><p>after</p>"
+    for depth in (10, 149, 150, 400):
+        assert pages.main_text("<div>" * depth + inner + "</div>" * depth, []) == "before\nafter"
+        assert pages.main_text("<div>" * depth + "other<article>" + inner + "</article>" + "</div>" * depth, []) == "before\nafter"

@@ -2,7 +2,7 @@
 
 Pages of a host share a template. A page's element tree is aligned with those of a few other pages of
 its host by simple tree matching: the largest set of matching elements that keeps order and descent. Text that
-stays the same in all of them belongs to the template; slots whose text varies hold content. Elements
+stays the same in several of them belongs to the template; slots whose text varies hold content. Elements
 that declare themselves as navigation, adverts, comments and the like are left out as well, and where
 a page marks its article, only that is kept.
 """
@@ -13,7 +13,9 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +39,8 @@ MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?
                    r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 #: Pages of a host that every page is compared with; text must be the same in at least this many distinct ones.
 EXAMPLES, AGREEING = 4, 3
-#: Deeper elements are attached at this depth.
+#: What deeper elements hold is attached at this depth.
 DEEPEST = 150
-#: Child lists with more pairs than this are aligned in their order instead of by the best match.
-MATCHED_PAIRS = 40_000
 #: Example pages are sent to every executor up to this many characters in all; beyond it they are joined by host.
 SENT_CHARACTERS = 8 << 20
 
@@ -123,7 +123,8 @@ class TreeBuilder(HTMLParser):
             return
         self.end_block()
         element = Element(tag, article, left_out or parent.left_out)
-        if len(self.open) < DEEPEST:
+        # Deeper down, only elements that decide what is kept have a place of their own.
+        if len(self.open) < DEEPEST or (not parent.left_out and (left_out or (article and not in_article))):
             parent.parts.append(element)
             self.open.append((tag, element))
         else:
@@ -152,40 +153,92 @@ def example(html: str) -> tuple[Element, frozenset[str]]:
     return page, frozenset(block.text for block in kept_blocks(page))
 
 
-def match(one: Element | Block, other: Element | Block, known: dict[tuple[int, int], tuple[int, list]]) -> tuple[int, list]:
-    """The number of matching nodes of two trees, and the matched pairs of children that give it."""
-    if one.tag != other.tag:
-        return 0, []
-    if one.tag == "#text":
-        return 1 + (one.text == other.text), []
-    key = id(one), id(other)
-    if key not in known:
-        left, right = one.parts, other.parts
-        if len(left) * len(right) > MATCHED_PAIRS:
-            pairs = [(a, b) for a, b in zip(left, right, strict=False) if a.tag == b.tag]
-            known[key] = 1 + sum(match(a, b, known)[0] for a, b in pairs), pairs
-            return known[key]
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i, a in enumerate(left):
-            row, above = best[i + 1], best[i]
-            for j, b in enumerate(right):
-                row[j + 1] = max(row[j], above[j + 1], above[j] + match(a, b, known)[0])
-        i, j, pairs = len(left), len(right), []
+def all_texts(page: Element) -> Iterator[str]:
+    left: list[Element | Block] = [page]
+    while left:
+        part = left.pop()
+        if part.tag == "#text":
+            yield part.text
+        left += part.parts
+
+
+class Matching:
+    """Simple tree matching of two pages.
+
+    Parts that match alike share a number: their tags are the same, and so are the texts that both pages have. Any
+    other text matches alike, whatever it says. So each pair of numbers is matched once, however long the pages are.
+    """
+
+    def __init__(self, page: Element, other: Element) -> None:
+        self.common = set(all_texts(page)).intersection(all_texts(other))
+        self.numbers: dict[tuple, int] = {("#text", None): 0}
+        self.kinds: list[tuple] = [("#text", None)]
+        self.of: dict[int, int] = {}
+        self.sizes: dict[tuple[int, int], int] = {}
+        self.number(page)
+        self.number(other)
+
+    def number(self, part: Element | Block) -> int:
+        if part.tag == "#text":
+            kind = "#text", part.text if part.text in self.common else None
+        else:
+            kind = part.tag, tuple([self.number(child) for child in part.parts])
+        if kind not in self.numbers:
+            self.numbers[kind] = len(self.kinds)
+            self.kinds.append(kind)
+        self.of[id(part)] = self.numbers[kind]
+        return self.numbers[kind]
+
+    def size(self, one: int, other: int) -> int:
+        """The number of matching nodes of two parts; equal texts count twice."""
+        (tag, left), (other_tag, right) = self.kinds[one], self.kinds[other]
+        if tag != other_tag:
+            return 0
+        if tag == "#text":
+            return 1 + (one == other != 0)
+        if (one, other) not in self.sizes:
+            self.sizes[one, other] = 1 + (int(self.rows(left, right)[-1][-1]) if left and right else 0)
+        return self.sizes[one, other]
+
+    def rows(self, left: tuple[int, ...], right: tuple[int, ...], first: np.ndarray | None = None, every: int = 0) -> list[np.ndarray]:
+        """The sizes of the best match of the first parts of two lists: the first row, each ``every``-th, and the last."""
+        distinct = {number: at for at, number in enumerate(dict.fromkeys(right))}
+        places = np.array([distinct[number] for number in right])
+        sizes = {number: np.array([self.size(number, other) for other in distinct]) for number in set(left)}
+        row = np.zeros(len(right) + 1, np.int64) if first is None else first
+        kept = [row]
+        for at, number in enumerate(left, 1):
+            above, row = row, np.zeros(len(right) + 1, np.int64)
+            np.maximum(above[1:], above[:-1] + sizes[number][places], out=row[1:])
+            np.maximum.accumulate(row, out=row)
+            if at == len(left) or (every and at % every == 0):
+                kept.append(row)
+        return kept
+
+    def pairs(self, one: Element, other: Element) -> list[tuple[Element | Block, Element | Block]]:
+        """The children that match. Few rows are held at once: those between two kept ones are made again."""
+        left, right = [tuple([self.of[id(part)] for part in x.parts]) for x in (one, other)]
+        if not left or not right:
+            return []
+        every = isqrt(len(left)) + 1
+        kept, found, i, j = self.rows(left, right, every=every), [], len(left), len(right)
         while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs.append((left[i], right[j]))
-        known[key] = 1 + best[-1][-1], pairs
-    return known[key]
+            start = (i - 1) // every * every
+            rows = self.rows(left[start:i], right, kept[start // every], every=1)
+            while i > start and j:
+                if rows[i - start][j] == rows[i - start - 1][j]:
+                    i -= 1
+                elif rows[i - start][j] == rows[i - start][j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    found.append((one.parts[i], other.parts[j]))
+        return found
 
 
 def same_text(page: Element, other: Element) -> set[int]:
     """The blocks of a page (by identity) whose text is the same in the slot of another page they align with."""
-    known: dict[tuple[int, int], tuple[int, list]] = {}
+    matching = Matching(page, other)
     same, left = set(), [(page, other)]
     while left:
         one, two = left.pop()
@@ -193,7 +246,7 @@ def same_text(page: Element, other: Element) -> set[int]:
             if one.text == two.text:
                 same.add(id(one))
         else:
-            left += match(one, two, known)[1]
+            left += matching.pairs(one, two)
     return same
 
 
