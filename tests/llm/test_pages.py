@@ -39,6 +39,20 @@ def test_template_text_goes_and_article_stays(spark):
         assert found == made
 
 
+def test_each_layout_of_a_host_has_its_template(spark):
+    # Made-up pages of one host: articles, and a shop that shares no text with them.
+    made, rows = {}, []
+    for number in range(60):
+        lines = [f"Item {number}", *[sentence() for _ in range(4)]]
+        made[number] = "\n".join(lines)
+        body = "".join(f"<p>{line}</p>" for line in lines)
+        html = (f"<div class='top'>Daily paper</div><div class='story'>{body}</div><div class='end'>All rights reserved</div>" if number % 3
+                else f"<table id='shop'><tr><td>Our shop</td></tr></table><div class='goods'>{body}</div><p class='terms'>Prices include tax</p>")
+        rows.append((number, f"https://made-up.example.com/{number}", f"<body>{html}</body>"))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {row.page_id: row.text for row in pages.main_texts(table).collect()} == made
+
+
 def test_markup_white_space_and_references():
     text = ("<body><header>Top</header><main><header><h1>Ti<b>t</b>le</h1></header><p><b>One&nbsp;&amp;\n <i>two</i></b><br>three &lt;x&gt;"
             "<p><script>no</script>four<aside>no</aside><ul><li>a<li>b</ul></main><footer>no</footer>")

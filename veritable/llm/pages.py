@@ -10,6 +10,7 @@ a page marks its article, only that is kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -37,8 +38,10 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|"
                    r"modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|promo|promoted|related|replies|"
                    r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-#: Pages of a host that every page is compared with; text must be the same in at least this many distinct ones.
+#: Pages of each layout of a host that its pages are compared with; text that is the same in so many of them is the template's.
 EXAMPLES, AGREEING = 4, 3
+#: The names of classes and ids, which tell the layouts of a host apart.
+LAYOUT_NAMES = r"""(?i)\s(?:class|id)\s*=\s*["']?([^"'>]*)"""
 #: What deeper elements hold is attached at this depth.
 DEEPEST = 150
 #: Example pages are sent to every executor up to this many characters in all; beyond it they are joined by host.
@@ -265,19 +268,18 @@ def kept_blocks(page: Element) -> list[Block]:
 def main_text(html: str, examples: list[str]) -> str:
     """The main text of a page, given other pages of its host; blocks are joined by line ends.
 
-    An example that shares most of the page's text is a copy of it and says nothing about the template.
+    An example that shares most of the page's text is a copy of it and says nothing about the template, and one with
+    another layout says nothing about text that only this layout has.
     """
     page = parse(html)
     blocks = kept_blocks(page)
-    size, agreeing, constant = sum(len(block.text) for block in blocks), 0, {id(block) for block in blocks}
+    size, agreeing = sum(len(block.text) for block in blocks), Counter()
     for other, texts in map(example, set(examples) - {html}):
         # Without a text in common there is nothing that an alignment could find the same.
         same = set() if texts.isdisjoint([block.text for block in blocks]) else same_text(page, other)
         if 2 * sum(len(block.text) for block in blocks if id(block) in same) < size:
-            agreeing, constant = agreeing + 1, constant & same
-    if agreeing >= AGREEING:
-        blocks = [block for block in blocks if id(block) not in constant]
-    return "\n".join([block.text for block in blocks])
+            agreeing.update(same)
+    return "\n".join([block.text for block in blocks if agreeing[id(block)] < AGREEING])
 
 
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,22 +289,43 @@ def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*batch.select(["page_id", "url"]).columns, pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
+def layout_examples(rows: DataFrame) -> DataFrame:
+    """``examples`` for each ``host`` and ``layout`` with several pages, and for each whole host (``layout`` is null)."""
+    # The pages with the smallest hashes in as many classes: any two differ, and copies are rare.
+    least = (rows.where("host != '' and html != ''").groupBy("host", "layout", F.pmod("hash", F.lit(EXAMPLES)).alias("class"))
+             .agg(F.min("hash").alias("hash")))
+    least = materialize(least, "page_examples")
+    layouts = least.groupBy("host", "layout").agg(F.collect_list("hash").alias("hashes")).where(F.size("hashes") > 1)
+    hosts = least.groupBy("host", "class").agg(F.min("hash").alias("hash")).select("host", F.lit(None).cast("long").alias("layout"), "hash")
+    wanted = layouts.select("host", "layout", F.explode("hashes").alias("hash")).unionByName(hosts)
+    pages = rows.select("host", "hash", "html").join(wanted, ["host", "hash"])
+    return (pages.groupBy("host", "layout", "hash").agg(F.min("html").alias("html"))
+            .groupBy("host", "layout").agg(F.sort_array(F.collect_list("html")).alias("examples")))
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url`` and the main ``text``.
 
-    Null and empty pages give an empty text. Pages without a host are taken as they are. ``pages`` is read twice.
+    Null and empty pages give an empty text. Pages without a host are taken as they are. A layout with few pages is
+    compared with examples of its whole host too. ``pages`` is read three times.
     """
     host = F.lower(F.regexp_extract(F.coalesce(pages["url"], F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     rows = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"], host.alias("host"),
                         F.coalesce(pages["html"], F.lit("")).alias("html"))
-    # The pages with the smallest hashes in as many classes of a host: any two differ, and copies are rare.
-    dealt = rows.where("host != '' and html != ''").withColumn("hash", F.xxhash64("page_id"))
-    picked = (dealt.groupBy("host", F.pmod("hash", F.lit(EXAMPLES))).agg(F.min(F.struct("hash", "page_id", "html")).alias("least"))
-              .groupBy("host").agg(F.sort_array(F.collect_list("least.html")).alias("examples")))
-    picked = materialize(picked, "page_examples")
+    # Pages with nearly the same names mostly have the same least and greatest hash of a name.
+    names = F.transform(F.regexp_extract_all("html", F.lit(LAYOUT_NAMES), F.lit(1)), lambda x: F.xxhash64(F.regexp_replace(x, "[0-9]+", "")))
+    rows = rows.withColumn("names", names).withColumns({"layout": F.xxhash64(F.array_min("names"), F.array_max("names")),
+                                                        "hash": F.xxhash64("page_id")}).drop("names")
+    picked = materialize(layout_examples(rows), "page_examples")
     size = picked.agg(F.sum(F.aggregate("examples", F.lit(0).cast("long"), lambda n, x: n + F.length(x))).alias("n")).first().n or 0
-    joined = rows.join(F.broadcast(picked) if size <= SENT_CHARACTERS else picked, "host", "left")
-    return joined.select("page_id", "url", "html", "examples").mapInArrow(extract, "page_id long, url string, text string")
+    layouts = picked.where("layout is not null").withColumnRenamed("examples", "alike")
+    hosts = picked.where("layout is null").select("host", F.col("examples").alias("others"))
+    if size <= SENT_CHARACTERS:
+        layouts, hosts = F.broadcast(layouts), F.broadcast(hosts)
+    joined = rows.join(layouts, ["host", "layout"], "left").join(hosts, "host", "left")
+    examples = F.when(F.size("alike") == EXAMPLES, F.col("alike")).otherwise(
+        F.array_union(F.coalesce("alike", F.array().cast("array<string>")), "others"))
+    return joined.select("page_id", "url", "html", examples.alias("examples")).mapInArrow(extract, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
