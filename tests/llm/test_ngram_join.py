@@ -76,3 +76,12 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (5, "x y"), (3, "a b c d e f")], "doc_id long, text string")
     assert sorted(tuple(row) for row in ngram_join.similar_documents(docs).collect()) == [(3, 2, 3), (5, 1, 5), (5, 2, 3), (5, 2, 3)]
     assert ngram_join.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    rows = [(3, "a b c d e f"), (5, "a b c d e f"), (5, "x y"), (6, "k l m"), (6, "K l  m"), (6, "k l m"), (7, "k l m"), (8, ""), (8, None), (8, ""), (9, "q r s")]
+    docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, set string")
+    kept = ngram_join.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    found = sorted((row.doc_id, row.text or str(row.text)) for row in kept.collect())
+    assert found == [(3, "a b c d e f"), (5, "x y"), (6, "K l  m"), (8, ""), (8, "None"), (9, "q r s")]

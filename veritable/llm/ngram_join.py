@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -272,21 +273,28 @@ def set_links(docs: DataFrame, signed: DataFrame, size: int, percent: int) -> Da
     return compared.where("not far").select(F.col("set").alias("a"), F.col("middle").alias("b")).unionByName(searched)
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable through linked documents.
+def grouped_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, the name of its ``set``, its size ``n``, and the ``first`` of its group: its smallest ``doc_id``, then ``set``.
 
-    Two documents link when their sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more. One
-    row comes back for each row of ``docs``. Null and empty texts have no shingles and link with nothing.
+    One row comes back for each row of ``docs``. Sets without shingles have no ``first``.
     """
     docs = texts(docs)
     signed = materialize(signatures(docs, size), "shingle_signatures")
     groups = components(set_links(docs, signed, size, percent)).select(F.col("node").alias("set"), "component")
     rows = (signed.where("part is null").join(groups, "set", "left")
-            .select("doc_id", "n", F.coalesce("component", "set").alias("group")))
-    firsts = rows.where("n > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
-    joined = rows.join(firsts, "group", "left")
-    return joined.select("doc_id", F.col("n").alias("n_shingles"),
-                         F.when(F.col("n") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
+            .select("doc_id", "set", "n", F.when(F.col("n") > 0, F.coalesce("component", "set")).alias("group")))
+    firsts = rows.where("n > 0 and doc_id is not null").groupBy("group").agg(F.min(F.struct("doc_id", "set")).alias("first"))
+    return rows.join(firsts, "group", "left").select("doc_id", "set", "n", "first")
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable through linked documents.
+
+    Two documents link when their sets of ``size``-word shingles have a Jaccard similarity of ``percent`` or more. One
+    row comes back for each row of ``docs``. Null and empty texts have no shingles and link with nothing.
+    """
+    return grouped_sets(docs, size, percent).select("doc_id", F.col("n").alias("n_shingles"),
+                                                    F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,12 +305,23 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of linked ones, the one with the smallest ``doc_id``; all columns stay.
 
-    Rows that repeat both a ``doc_id`` and its text are one document. Documents without shingles all stay.
+    A ``doc_id`` may stand for several texts, which are judged one by one. Rows that repeat both a ``doc_id`` and its
+    text are one document. Documents without shingles all stay, and so do those without a ``doc_id``.
     """
-    ids = similar_documents(docs, size, percent).select("doc_id", "component_id")
-    ids = materialize(ids, "document_groups")
-    copies = ids.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = ids.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    single = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(once).select(docs.columns)
+    @F.pandas_udf("long")
+    def name(column: pd.Series) -> pd.Series:
+        return pd.Series([set_id(shingles(text, size)) for text in column], dtype="int64")
+
+    kept = F.col("first").isNull() | (F.col("first") == F.struct("doc_id", "set"))
+    sets = grouped_sets(docs, size, percent).where("doc_id is not null").select("doc_id", "set", "n", kept.alias("kept"))
+    sets = materialize(sets, "document_groups")
+    ids = sets.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+    single = docs.join(ids.where("rows > 1 or not kept"), "doc_id", "left_anti")
+
+    # Only rows that share their doc_id need their set's name to be told apart.
+    text = F.coalesce("text", F.lit(""))
+    shared = docs.join(ids.where("rows > 1"), "doc_id", "left_semi").select(
+        "doc_id", F.col("text"), name(text).alias("set"), F.struct(*docs.columns).alias("document"))
+    chosen = shared.join(sets.where("kept").select("doc_id", "set", "n").distinct(), ["doc_id", "set"])
+    once = chosen.groupBy("doc_id", "set", F.when(F.col("n") == 0, F.struct("text"))).agg(F.min_by("document", text).alias("document"))
+    return single.select(docs.columns).unionByName(once.select("document.*"))
