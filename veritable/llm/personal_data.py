@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form. They are the seeds: the
 two words before each form a pattern. Patterns and the identifier-like strings that follow them make a
 graph, scored in turns: a pattern is as good as the strings it introduces, and a string as good as the
-patterns that introduce it. Patterns that score high and have enough seeds then mark further strings.
+patterns that introduce it. Patterns that score high and have enough seeds mark further strings. These are
+seeds for other patterns, until no new pattern scores high.
 
 Everything here is built-in Spark functions. Regular expressions use possessive repeats, so long runs
 of one character class take linear time.
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veritable.llm.tables import texts
-from veritable.session import materialize, read_table
+from veritable.session import cut_lineage, materialize, read_table
 
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -30,6 +31,8 @@ IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9](?:\S*[A-Za-z0-9])?"
 LAST_WORDS = r"(\S+\s+\S+)\s*$"
 #: Turns of scoring, the least score of a pattern that marks strings, and the least seeds it needs.
 TURNS, GOOD_PATTERN, LEAST_SEEDS = 2, 0.6, 3
+#: Digits that a string needs to be marked.
+LEAST_DIGITS = 4
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -75,6 +78,23 @@ def score_patterns(edges: DataFrame) -> DataFrame:
     return patterns.where((F.col("trust") >= GOOD_PATTERN) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
 
 
+def grown_patterns(edges: DataFrame) -> DataFrame:
+    """The good patterns of a graph as in ``score_patterns``, with ``markable`` strings of good patterns as further seeds.
+
+    More seeds never lower a score, so the patterns only grow, and scoring ends when a round adds none.
+    """
+    edges, before = materialize(edges, "personal_data"), 0
+    while True:
+        good = cut_lineage(score_patterns(edges))
+        found = good.count()
+        if found == before:
+            return good
+        before = found
+        marked = edges.where("markable").join(good, "pattern", "left_semi").select("instance", F.lit(1).alias("marked")).distinct()
+        edges = cut_lineage(edges.join(marked, "instance", "left").select(
+            "pattern", "instance", F.greatest("seed", "marked").alias("seed"), "markable"))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, ordered by kind, then start.
 
@@ -105,8 +125,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                                      F.when(seed, F.col("coming.instance")).otherwise(instance).alias("instance"),
                                      F.length(F.regexp_replace("value", "[^0-9]", "")).alias("digits")), "personal_data")
     strings = spans.where("kind = 'id' and pattern != '' and (seed = 1 or not known)")
-    good = score_patterns(strings.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
-    unseen = strings.where("seed = 0 and digits >= 4").join(good, "pattern", "left_semi")
+    good = grown_patterns(strings.groupBy("pattern", "instance").agg(
+        F.max("seed").alias("seed"), F.max(F.col("digits") >= LEAST_DIGITS).alias("markable")))
+    unseen = strings.where((F.col("seed") == 0) & (F.col("digits") >= LEAST_DIGITS)).join(good, "pattern", "left_semi")
 
     span = F.struct("rank", "start", "kind", "end")
     listed = (spans.where("kind != 'id'").select("row", span.alias("span")).unionByName(unseen.select("row", span.alias("span")))
