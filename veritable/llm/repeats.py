@@ -9,7 +9,8 @@ No single task could sort the suffixes of a corpus, so they are dealt out in who
 3. The other pieces are sent to their anchor. Their suffixes are sorted, and the common prefixes of neighbours
    form a tree of intervals, which one scan with a stack walks through. An interval whose members are
    preceded by different bytes is a maximal repeat, with all of its members as occurrences.
-4. An anchor with too many different pieces for one task has its windows counted one by one, spread by their own hashes.
+4. An anchor with too many different pieces for one task has them cut again, by longer anchors that fewer pieces share. The last
+   anchors are as long as a window, so that nothing is left to compare.
 
 A repeat longer than a piece is reported in overlapping parts, one from each piece; together they cover it whole.
 """
@@ -17,6 +18,7 @@ A repeat longer than a piece is reported in overlapping parts, one from each pie
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +30,8 @@ from veritable.llm.shingles import mixed
 from veritable.llm.tables import texts
 from veritable.session import materialize, read_table
 
-#: Anchors are strings of this share of a window.
-ANCHOR_SHARE = 0.32
+#: Anchors are strings of this share of a window: at first, and where pieces are cut again.
+ANCHOR_SHARES = (0.32, 0.9, 0.99, 1)
 #: Bytes that are hashed at once, as a power of two.
 SLICE_BITS = 20
 #: Different pieces of one anchor whose suffixes a task sorts; and bytes sorted at once, if no single anchor has more.
@@ -78,9 +80,9 @@ def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backwards[:n], forwards[width - 1: width - 1 + n])
 
 
-def cut(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Pieces of the texts between ``starts`` and ``ends``: first window, number of windows, hashes of anchor and content."""
-    size = max(1, int(length * ANCHOR_SHARE))
+def cut(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int, size: int) -> tuple[np.ndarray, ...]:
+    """Pieces of the texts between ``starts`` and ``ends``, by anchors of ``size`` bytes: their first window, number of windows,
+    and hashes of anchor and content."""
     hashes = RollingHashes(buffer)
     anchors = hashes.every(size)
     # The place stands in for the low bits, so that of equal anchors the leftmost counts.
@@ -102,13 +104,13 @@ def cut(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -
     return first, last - first + 1, anchors[anchor], content
 
 
-def pieces(docs: DataFrame, length: int) -> DataFrame:
-    """Every piece of every text, by its document, place and hashes."""
+def pieces(parts: DataFrame, length: int, size: int) -> DataFrame:
+    """Every piece of every part, by its document, place there and hashes. A part has ``doc``, ``part`` (its place) and ``text``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slices = []
             for row, text in enumerate(batch.column("text")):
-                data = text.as_py().encode()
+                data = text.as_py()
                 slices += [(row, at, data[at: at + (1 << SLICE_BITS) + length - 1])
                            for at in range(0, len(data) - length + 1, 1 << SLICE_BITS)]
             while slices:
@@ -120,14 +122,15 @@ def pieces(docs: DataFrame, length: int) -> DataFrame:
                 slices = slices[n:]
                 ends = np.cumsum([len(x) for x in data])
                 starts = np.append(0, ends[:-1])
-                first, windows, anchor, content = cut(np.frombuffer(b"".join(data), np.uint8), starts, ends, length)
-                part = np.searchsorted(ends, first, side="right")
-                yield pa.record_batch([batch.column("doc").take(pa.array(np.array(rows)[part])),
-                                       pa.array(first - starts[part] + np.array(places)[part]), pa.array(windows.astype(np.int32)),
+                first, windows, anchor, content = cut(np.frombuffer(b"".join(data), np.uint8), starts, ends, length, size)
+                own = np.searchsorted(ends, first, side="right")
+                of = batch.take(pa.array(np.array(rows)[own]))
+                place = first - starts[own] + np.array(places)[own] + of.column("part").to_numpy()
+                yield pa.record_batch([of.column("doc"), of.column("part"), pa.array(place), pa.array(windows.astype(np.int32)),
                                        pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64))],
-                                      ["doc", "first", "windows", "anchor", "content"])
+                                      ["doc", "part", "first", "windows", "anchor", "content"])
 
-    return docs.mapInArrow(read, f"{DOC}, first long, windows int, anchor long, content long")
+    return parts.select("doc", "part", "text").mapInArrow(read, f"{DOC}, part long, first long, windows int, anchor long, content long")
 
 
 def suffix_array(text: np.ndarray, starts: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +194,7 @@ def maximal_intervals(shared: np.ndarray, before: np.ndarray, length: int) -> It
 
 def repeats_among(table: pa.Table, length: int) -> pa.RecordBatch | None:
     """All occurrences of the maximal repeats among pieces: ``repeat`` (a hash of its text), its ``length``, the piece's
-    ``doc`` and ``copies``, and where it is (``start``)."""
+    ``doc`` and number of ``copies``, and where it is (``start``)."""
     sizes = table.column("windows").to_numpy().astype(np.int64)
     data = b"".join(x.as_py() + END for x in table.column("text"))
     text = np.frombuffer(data, np.uint8)
@@ -238,12 +241,12 @@ def sorted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def texts_of_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Cut the wanted ``pieces`` out of each text."""
+    """Cut the wanted ``pieces`` out of each part."""
     names = ["anchor", "copies", "first", "windows", "frequent"]
     for batch in batches:
-        for row in range(batch.num_rows):
-            data, found = batch.column("text")[row].as_py().encode(), batch.column("pieces")[row].values
-            places = zip(found.field("first").to_numpy(), found.field("windows").to_numpy(), strict=True)
+        for row, part in enumerate(batch.column("part").to_pylist()):
+            data, found = batch.column("text")[row].as_py(), batch.column("pieces")[row].values
+            places = zip(found.field("first").to_numpy() - part, found.field("windows").to_numpy(), strict=True)
             cut_out = [data[first: first + windows + length - 1] for first, windows in places]
             doc = batch.column("doc").take(pa.array(np.full(len(cut_out), row)))
             yield pa.record_batch([doc, *[found.field(name) for name in names], pa.array(cut_out, pa.binary())], ["doc", *names, "text"])
@@ -256,16 +259,6 @@ def search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
             yield found
 
 
-def single_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The hash of every window of each piece."""
-    for batch in batches:
-        for row, text in enumerate(batch.column("text")):
-            hashes = RollingHashes(np.frombuffer(text.as_py(), np.uint8)).every(length)
-            doc = batch.column("doc").take(pa.array(np.full(len(hashes), row)))
-            starts = np.arange(len(hashes)) + batch.column("first")[row].as_py()
-            yield pa.record_batch([doc, pa.array(starts), pa.array(hashes.view(np.int64))], ["doc", "start", "window"])
-
-
 class Repeats(NamedTuple):
     """The repeated passages of a table of texts, each with ``doc``, ``start`` and ``length`` in bytes."""
 
@@ -274,32 +267,33 @@ class Repeats(NamedTuple):
     #: All occurrences of each maximal ``repeat`` among pieces that differ. One piece stands for all its ``copies``, which
     #: ``copied`` names.
     maximal: DataFrame
-    #: Single windows that repeat among the pieces of very frequent anchors.
-    counted: DataFrame
 
 
 def find_repeats(docs: DataFrame, length: int) -> Repeats:
     """The strings of ``length`` bytes or more that occur at several places of ``docs`` (``doc`` and ``text``)."""
-    cut_up = materialize(pieces(docs, length), "text_pieces")
-    # One piece stands for all with the same content.
-    one = F.min(F.struct("doc", "first", "windows")).alias("one")
-    contents = materialize(cut_up.groupBy("anchor", "content").agg(F.count("*").alias("copies"), one), "text_contents")
-    several = contents.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
-    piece = F.struct("anchor", "copies", "one.first", "one.windows", (F.col("different") > ANCHOR_PIECES).alias("frequent"))
-    wanted = contents.join(several, "anchor").groupBy("one.doc").agg(F.collect_list(piece).alias("pieces"))
-    compared = docs.join(wanted, "doc").dropDuplicates(["doc"]).mapInArrow(
-        lambda batches: texts_of_pieces(batches, length),
-        f"{DOC}, anchor long, copies long, first long, windows int, frequent boolean, text binary")
-    compared = materialize(compared, "text_compared")
-
-    rare = compared.where("not frequent").repartition("anchor").sortWithinPartitions("anchor")
-    maximal = rare.mapInArrow(lambda batches: search(batches, length), f"repeat long, length long, {DOC}, copies long, start long")
-    windows = compared.where("frequent").mapInArrow(lambda batches: single_windows(batches, length), f"{DOC}, start long, window long")
-    often = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
-    counted = windows.join(often, "window", "left_semi").select("doc", "start", F.lit(length).cast("long").alias("length"))
-    copied = cut_up.join(contents.where("copies > 1"), ["anchor", "content"], "left_semi").select(
-        "anchor", "content", "doc", F.col("first").alias("start"), (F.col("windows") + length - 1).cast("long").alias("length"))
-    return Repeats(copied, maximal, counted)
+    parts = docs.select("doc", F.lit(0).cast("long").alias("part"), F.col("text").cast("binary").alias("text"))
+    found: list[Repeats] = []
+    for share in ANCHOR_SHARES:
+        cut_up = materialize(pieces(parts, length, max(1, int(length * share))), "text_pieces")
+        # One piece stands for all with the same content.
+        one = F.min(F.struct("doc", "part", "first", "windows")).alias("one")
+        contents = materialize(cut_up.groupBy("anchor", "content").agg(F.count("*").alias("copies"), one), "text_contents")
+        several = contents.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
+        piece = F.struct("anchor", "copies", "one.first", "one.windows", (F.col("different") > ANCHOR_PIECES).alias("frequent"))
+        wanted = contents.join(several, "anchor").groupBy("one.doc", "one.part").agg(F.collect_list(piece).alias("pieces"))
+        compared = parts.join(wanted, ["doc", "part"]).dropDuplicates(["doc", "part"]).mapInArrow(
+            lambda batches: texts_of_pieces(batches, length),
+            f"{DOC}, anchor long, copies long, first long, windows int, frequent boolean, text binary")
+        compared = materialize(compared, "text_compared")
+        rare = compared.where("not frequent").repartition("anchor").sortWithinPartitions("anchor")
+        copied = cut_up.join(contents.where("copies > 1"), ["anchor", "content"], "left_semi").select(
+            "anchor", "content", "doc", F.col("first").alias("start"), (F.col("windows") + length - 1).cast("long").alias("length"))
+        maximal = rare.mapInArrow(lambda batches: search(batches, length), f"repeat long, length long, {DOC}, copies long, start long")
+        found.append(Repeats(copied, maximal))
+        parts = compared.where("frequent").select("doc", F.col("first").alias("part"), "text")
+        if parts.isEmpty():
+            break
+    return Repeats(*[reduce(DataFrame.unionByName, tables) for tables in zip(*found, strict=True)])
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -329,7 +323,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = versioned(docs)
     found = find_repeats(docs, length)
     once = found.maximal.where("copies = 1").groupBy("doc", "start").agg(F.max("length").alias("length"))
-    spans = found.copied.select("doc", "start", "length").unionByName(once).unionByName(found.counted)
+    spans = found.copied.select("doc", "start", "length").unionByName(once)
     spans = spans.distinct().groupBy("doc").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("end"))).alias("spans"))
 
     def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
