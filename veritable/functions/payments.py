@@ -34,9 +34,19 @@ def classify_status(raw: Column) -> Column:
 
 
 def parse_amount_text(raw: Column) -> Column:
-    """Money from text: a plain decimal number rounded half up to cents, else NULL."""
+    """Money from text: a plain decimal number rounded half up to cents by its own digits, else NULL."""
     s = strip_ws(raw)
-    return F.when(s.rlike(DECIMAL_TEXT), F.round(s.try_cast("decimal(38,18)"), 2).try_cast(MONEY))
+    part = [F.regexp_extract(s, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", at) for at in range(1, 5)]
+    digits = F.ltrim(F.concat(part[1], part[2]), F.lit("0"))
+    exponent = F.when(part[3] == "", F.lit(0)).otherwise(part[3].try_cast("long"))
+    # The place of the decimal point, counted from the first digit that is not 0.
+    point = F.length(digits) - F.length(part[2]) + exponent
+    padded = F.rpad(F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0)).cast("int")), digits), 40, "0")
+    whole = F.greatest(point, F.lit(0)).cast("int")
+    rounded_up = (F.substring(padded, whole + 3, F.lit(1)) >= "5").cast("int")
+    cents = F.concat(F.lit("0"), F.substring(padded, F.lit(1), whole + 2)).cast("decimal(20,0)") + rounded_up
+    amount = F.when((digits == "") | (point < -2), F.lit(0).cast(MONEY)).when(point <= 16, (cents * F.lit("0.01").cast("decimal(3,2)")).try_cast(MONEY))
+    return F.when(s.rlike(DECIMAL_TEXT), F.when(part[0] == "-", -amount).otherwise(amount).cast(MONEY))
 
 
 def amount_from_double(raw: Column) -> Column:

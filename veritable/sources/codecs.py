@@ -110,9 +110,10 @@ def _flatten(obj: dict, prefix: str, out: list[tuple[str, str | None]]) -> None:
             out.append((path, json_text(value)))
 
 
-def parse_json_records(data: bytes) -> list[list[tuple[str, str | None]]]:
+def parse_json_records(data: bytes, nested_last: bool = False) -> list[list[tuple[str, str | None]]]:
     """Records as ``(field, value)`` lists: a root array is one record per element with nested
-    objects flattened to dotted paths; a root object is one record with nested values kept whole."""
+    objects flattened to dotted paths; a root object is one record with nested values kept whole.
+    With ``nested_last``, the fields of nested objects follow the others of their record."""
     try:
         doc = json.loads(data.decode("utf-8"), parse_int=Number, parse_float=Number, parse_constant=_no_constant)
     except (UnicodeDecodeError, json.JSONDecodeError) as exc:
@@ -123,6 +124,8 @@ def parse_json_records(data: bytes) -> list[list[tuple[str, str | None]]]:
             if not isinstance(element, dict):
                 raise ParseError("array element is not an object")
             fields: list[tuple[str, str | None]] = []
+            if nested_last:
+                element = dict(sorted(element.items(), key=lambda item: isinstance(item[1], dict) and bool(item[1])))
             _flatten(element, "", fields)
             records.append(fields)
         return records
@@ -401,7 +404,7 @@ def parse_member(name: str, data: bytes) -> tuple[list[str], list[list[str | Non
         header, rows, _ = parse_csv(data)
         return header, rows
     if ext == "json":
-        records = parse_json_records(data)
+        records = parse_json_records(data, nested_last=True)
         fields: dict[str, None] = {}
         for rec in records:
             for f, _ in rec:
