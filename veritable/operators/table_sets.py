@@ -29,6 +29,11 @@ def records(rows: DataFrame) -> DataFrame:
     return rows.where("row_number > 0")
 
 
+def shapes(rows: DataFrame) -> DataFrame:
+    """``row_count`` and ``column_count`` of each table."""
+    return rows.groupBy(*TABLE).agg(F.max("row_number").alias("row_count"), F.max(F.size("values")).alias("column_count"))
+
+
 def column_twins(rows: DataFrame, by: Sequence[str], row_id: Column | str = "row_number") -> DataFrame:
     """For each column (``place``, from 0) the ``first`` column with equal values on all rows, its gaps, and whether a value repeats.
 
@@ -95,12 +100,10 @@ def cells(rows: DataFrame) -> DataFrame:
 
 def removed_by_cleaning(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows, columns and cells that cleaning took out of each table."""
-    def shape(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.groupBy(*TABLE).agg(F.max("row_number").alias(f"rows{suffix}"), F.max(F.size("values")).cast("long").alias(f"columns{suffix}"))
-
-    both = shape(before, "").join(shape(after, "_left"), TABLE)
-    return both.select(*TABLE, (F.col("rows") - F.col("rows_left")).alias("rows_removed"), (F.col("columns") - F.col("columns_left")).alias("columns_removed"),
-                       (F.col("rows") * F.col("columns") - F.col("rows_left") * F.col("columns_left")).alias("cells_removed"))
+    left = shapes(after).select(*TABLE, F.col("row_count").alias("rows"), F.col("column_count").alias("columns"))
+    return shapes(before).join(left, TABLE).select(
+        *TABLE, (F.col("row_count") - F.col("rows")).alias("rows_removed"), (F.col("column_count") - F.col("columns")).alias("columns_removed"),
+        (F.col("row_count") * F.col("column_count") - F.col("rows") * F.col("columns")).alias("cells_removed"))
 
 
 def by_name(names: Column, values: Column, wanted: Column) -> Column:

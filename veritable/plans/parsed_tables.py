@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veritable.functions.text import base_name
 from veritable.operators import table_sets
+from veritable.operators.dataset_history import check_rows, dataset_rows
 from veritable.operators.history import decode_column_list
-from veritable.operators.records import stable_id
 from veritable.operators.snapshots import publish, published
 from veritable.session import job_dir, materialize, read_table, run_dir
 from veritable.sources.parsed import TABLE, parsed_rows, tables_in, unread_files
@@ -70,40 +69,6 @@ def upload_payment_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_sets.ledger_totals(ledgers)
 
 
-def dataset_history(parsed: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """History rows of datasets and of quality checks for parsed ``files`` (``source``, ``upload_id``, ``file_path`` and ``modified_at``).
-
-    Every table and every archive is a dataset. Ids derive from the file's id and the member's path, so they stay the same in every run.
-    """
-    rows = tables_in(parsed)
-    health = materialize(table_sets.health(rows).join(table_sets.headers(rows), TABLE), "table_health")
-    own = parsed.where("row_number = 0 and error is null").select(*TABLE, "file_type", "file_size", F.col("values").isNull().alias("is_folder"))
-    sums = health.where("relative_path != ''").groupBy("source", "upload_id").agg(F.sum("row_count").alias("rows"), F.sum("column_count").alias("columns"))
-    joined = own.join(health.select(*TABLE, "row_count", "column_count"), TABLE, "left").join(sums, ["source", "upload_id"], "left").join(files, ["source", "upload_id"])
-    member = F.col("relative_path") != ""
-    datasets = joined.select(
-        stable_id(*TABLE).alias("id"), F.when(member, F.col("relative_path")).otherwise(base_name(F.col("file_path"))).alias("name"),
-        F.when(member, F.concat("file_path", F.lit("/"), "relative_path")).otherwise(F.col("file_path")).alias("file_path"),
-        F.col("modified_at").alias("upload_time"), "file_size",
-        F.when(F.col("is_folder"), F.coalesce("rows", F.lit(0))).otherwise(F.col("row_count")).cast("long").alias("row_count"),
-        F.when(F.col("is_folder"), F.coalesce("columns", F.lit(0))).otherwise(F.col("column_count")).cast("int").alias("column_count"),
-        "file_type", F.lit("processed").alias("status"), "is_folder",
-        F.when(member, stable_id("source", "upload_id", F.lit(""))).alias("parent_dataset_id"), *TABLE)
-
-    def check(kind: str, n: str, affected: str, places: F.Column) -> F.Column:
-        names = F.transform(places, lambda place: F.get("names", place))
-        return F.struct(F.lit(kind).alias("check_type"), F.col(n).alias("n"), F.col(affected).alias("affected_rows"), F.to_json(names).alias("affected_columns"))
-
-    kinds = F.array(check("missing_values", "rows_with_missing", "rows_with_missing", F.col("gap_columns")),
-                    check("duplicate_rows", "removable_duplicates", "removable_duplicates", table_sets.no_columns()),
-                    check("duplicate_columns", "identical_pairs", "row_count", F.col("pair_columns")))
-    found = health.join(files, ["source", "upload_id"]).select(stable_id(*TABLE).alias("dataset_id"), "severity", F.col("modified_at").alias("created_at"), F.inline(kinds))
-    checks = found.where("n > 0").select(
-        stable_id("dataset_id", "check_type").alias("id"), "dataset_id", "check_type", "severity", "affected_rows", "affected_columns",
-        F.format_string("%s: %d rows affected", "check_type", "affected_rows").alias("description"), "created_at")
-    return datasets, checks
-
-
 def upload_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyse all files that the history does not know yet, publish their datasets and checks together, and read the history back.
 
@@ -117,9 +82,10 @@ def upload_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         files = {name: table.join(known.where(F.col("source") == name).select("upload_id").distinct(), "upload_id", "left_anti") for name, table in files.items()}
     parsed = materialize(parsed_rows(**files), "parsed_tables")
     names = [table.select(F.lit(name).alias("source"), "upload_id", "file_path", "modified_at") for name, table in files.items()]
-    datasets, checks = dataset_history(parsed, reduce(DataFrame.unionByName, names))
     if known is None or not parsed.where("row_number = 0 and error is null").isEmpty():
-        publish(history, {"datasets": datasets, "quality_checks": checks})
+        rows, named = tables_in(parsed), reduce(DataFrame.unionByName, names)
+        health = materialize(table_sets.health(rows).join(table_sets.headers(rows), TABLE), "table_health")
+        publish(history, {"datasets": dataset_rows(parsed, health, named), "quality_checks": check_rows(health, named)})
     datasets, checks = published(spark, history, "datasets"), published(spark, history, "quality_checks")
     entry = F.struct("check_type", "severity", "affected_rows", decode_column_list(F.col("affected_columns")).alias("affected_columns"))
     found = checks.groupBy(F.col("dataset_id").alias("id")).agg(F.array_sort(F.collect_list(entry)).alias("checks"))

@@ -7,6 +7,9 @@ with one file per task.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,36 +65,54 @@ def infer_types(df: DataFrame) -> DataFrame:
     return df.select(out)
 
 
+def _by_header(spark: SparkSession, path) -> list[tuple[str, bool, list[str]]]:
+    """``(header line, whether all is valid UTF-8, files)`` for the CSV files under ``path``, in order of their first file.
+
+    One pass over the lines finds both, and one entry per file comes to the driver. Empty files are left out.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.is_valid_utf8("value").alias("ok"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+    header = F.min_by("value", F.when(F.col("value") != "", F.col("place")))
+    found = lines.groupBy("file").agg(F.bool_and("ok").alias("utf8"), F.base64(F.encode(header, "UTF-8")).alias("header")).where("header is not null")
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for row in found.orderBy("file").collect():
+        groups.setdefault((row.header, row.utf8), []).append(unquote(row.file))
+    return [(*key, files) for key, files in groups.items()]
+
+
+def _united(parts: list[DataFrame], path) -> DataFrame:
+    if not parts:
+        raise ValueError(f"no CSV files with a header under {path}")
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
 def read_csv(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
     """CSV files with a header: names stripped, missing-value tokens as NULL, types inferred
-    (long, double, boolean) unless a schema is given."""
-    raw = strip_column_names(na_to_null(_text_csv(spark, path, "UTF-8")))
+    (long, double, boolean) unless a schema is given.
+
+    Values belong to the names in their own file's header, whatever its order; a column that a file lacks is NULL there. Files
+    with equal headers share one scan. For thousands of different headers, see :mod:`veritable.sources.parsed`.
+    """
+    groups: dict[str, list[str]] = {}
+    for header, _, files in _by_header(spark, path):
+        groups.setdefault(header, []).extend(files)
+    raw = _united([strip_column_names(na_to_null(_text_csv(spark, files, "UTF-8"))) for files in groups.values()], path)
     if schema is not None:
         return raw.select([col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     return infer_types(raw)
 
 
 def read_csv_any_encoding(spark: SparkSession, path) -> DataFrame:
-    """CSV files decoded as UTF-8 when a whole file is valid UTF-8, otherwise as Latin-1.
+    """CSV files decoded as UTF-8 when a whole file is valid UTF-8, otherwise as Latin-1, with the ``_encoding`` used.
 
-    Validity is decided per file from its lines in one distributed pass; the file lists (one
-    entry per file) then drive one CSV scan per encoding.
+    As in :func:`read_csv`, values belong to the names in their own file's header.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"),
-                                         F.is_valid_utf8(F.col("value")).alias("ok"))
-    verdicts = lines.groupBy("file").agg(F.bool_and("ok").alias("utf8")).collect()
     parts = []
-    for encoding, files in (("UTF-8", [r.file for r in verdicts if r.utf8]),
-                            ("ISO-8859-1", [r.file for r in verdicts if not r.utf8])):
-        if files:
-            parts.append(strip_column_names(na_to_null(_text_csv(spark, files, encoding)))
-                         .withColumn("_encoding", F.lit(encoding)))
-    if not parts:
-        raise ValueError(f"no CSV files under {path}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    for _, utf8, files in _by_header(spark, path):
+        encoding = "UTF-8" if utf8 else "ISO-8859-1"
+        parts.append(strip_column_names(na_to_null(_text_csv(spark, files, encoding))).withColumn("_encoding", F.lit(encoding)))
+    return _united(parts, path)
 
 
 def read_json(spark: SparkSession, path, schema: T.StructType | None = None) -> DataFrame:
