@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from veritable.llm.tables import texts
 from veritable.llm.token_ids import token_ids
-from veritable.session import read_table, run_dir
+from veritable.session import materialize, read_table, run_dir
 
 #: The dictionary is trained on the first ids of this many documents, picked by a hash of their ids.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 1_000, 4_000
@@ -44,8 +44,10 @@ def narrow(ids: bytes, width: int) -> bytes:
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, width: int) -> bytes:
     """A dictionary from a bounded sample of id arrays; empty if there is too little to learn from."""
-    picked = (docs.where("doc_id is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect())
+    # The ids are picked first, so that tasks send no texts that another task's smaller hashes would displace.
+    ids = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).collect()
+    picked = (docs.where(F.col("doc_id").isin([row.doc_id for row in ids])).select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+              .groupBy("doc_id").agg(F.min("text").alias("text")).orderBy("doc_id").collect())
     encoder = token_ids(tokenizer_file, lower_case=False)
     samples = [narrow(encoder.encode(row.text), width) for row in picked]
     try:
@@ -100,9 +102,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
     dictionary = train_dictionary(docs, tokenizer_file, width)
     spark.createDataFrame([(bytearray(dictionary),)], "dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = token_ids(tokenizer_file, lower_case=False), int(end_id).to_bytes(4, "little")
         compressor = zstandard.ZstdCompressor(level=1, dict_data=compression(dictionary))
+        for batch in batches:
+            ids = [encoder.encode(text.as_py()) + end for text in batch.column("text")]
+            yield pa.record_batch([batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                                   pa.array([compressor.compress(narrow(x, width)) for x in ids], pa.binary())], ["doc_id", "n", "frame"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, part = hashlib.sha256(dictionary).digest(), TaskContext.get().partitionId()
         number, held, rows = 0, 0, []
 
@@ -114,10 +122,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
                                    ["part", "number", "first_doc_id", "last_doc_id", "n_tokens", "content"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encoder.encode(text.as_py()) + end
-                rows.append((doc_id.as_py(), len(ids) // 4, compressor.compress(narrow(ids, width))))
-                held += len(rows[-1][2])
+            for row in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+                rows.append(row)
+                held += len(row[2])
                 if held >= FILE_BYTES or len(rows) >= FILE_DOCUMENTS:
                     yield closed()
                     number, held, rows = number + 1, 0, []
@@ -125,8 +132,9 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -
             yield closed()
 
     checked = docs.withColumn("doc_id", F.coalesce("doc_id", F.raise_error(F.lit("a document has no doc_id")).cast("long")))
-    ordered = checked.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(write, FILES).write.parquet(f"{path}/files")
+    # Stored once: finding the ranges reads the rows, and must not encode them again. No text is shuffled.
+    encoded = materialize(checked.mapInArrow(encode, "doc_id long, n long, frame binary"), "token_frames")
+    encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(pack, FILES).write.parquet(f"{path}/files")
 
 
 def read_dictionary(spark: SparkSession, path: str) -> bytes:
