@@ -84,3 +84,52 @@ def test_left_out_elements_stay_out_at_any_depth():
     for depth in (10, 149, 150, 400):
         assert pages.main_text("<div>" * depth + inner + "</div>" * depth, []) == "before\nafter"
         assert pages.main_text("<div>" * depth + "other<article>" + inner + "</article>" + "</div>" * depth, []) == "before\nafter"
+
+
+def test_names_of_layout_and_article_headers_keep_their_text():
+    title = "<header class='entry-header'><h1>Title</h1></header><p>Text</p>"
+    assert pages.main_text(f"<body><header class='site-header'>Site</header><article>{title}<div class='share'>no</div></article></body>", []) == "Title\nText"
+    assert pages.main_text(f"<body><div class='content has-sidebar'>{title}</div><div class='left sidebar'>no</div></body>", []) == "Title\nText"
+    assert pages.main_text("<body><div class='main-nav'>no</div><main class='with-sidebar'><p>Text</p></main></body>", []) == "Text"
+
+
+def test_small_hosts_lose_their_template(spark):
+    # Made-up pages without telling names: hosts with two, three and four of them.
+    made, rows = {}, []
+    for number in range(9):
+        size = 2 if number < 2 else 3 if number < 5 else 4
+        lines = [f"Item {number}", *[sentence() for _ in range(5)]]
+        made[number] = "\n".join(lines)
+        body = "".join(f"<p>{line}</p>" for line in lines)
+        rows.append((number, f"https://small{size}.example.com/{number}", f"<body><div>Welcome</div><div>{body}</div><div>All rights reserved</div></body>"))
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {row.page_id: row.text for row in pages.main_texts(table).collect()} == made
+
+
+def test_matching_equals_plain_recursion():
+    def tree(depth):
+        if not depth or draw.random() < 0.3:
+            return pages.Block(draw.choice("xyz"))
+        element = pages.Element(draw.choice(["div", "p"]))
+        element.parts = [tree(depth - 1) for _ in range(draw.randrange(4))]
+        return element
+
+    def plain(one, other):
+        """The nodes of the largest match that keeps order and descent; equal texts count twice."""
+        if one.tag != other.tag:
+            return 0
+        if one.tag == "#text":
+            return 1 + (one.text == other.text)
+
+        def best(i, j):
+            if not i or not j:
+                return 0
+            return max(best(i - 1, j), best(i, j - 1), best(i - 1, j - 1) + plain(one.parts[i - 1], other.parts[j - 1]))
+
+        return 1 + best(len(one.parts), len(other.parts))
+
+    for _ in range(200):
+        one, other = pages.Element("body"), pages.Element("body")
+        one.parts, other.parts = [[tree(3) for _ in range(draw.randrange(4))] for _ in range(2)]
+        matching = pages.Matching(one, other)
+        assert matching.size(matching.of[id(one)], matching.of[id(other)]) == plain(one, other)

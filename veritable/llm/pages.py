@@ -38,6 +38,10 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead|menu|"
                    r"modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|promo|promoted|related|replies|"
                    r"respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that say what an element holds or lacks, not what it is.
+NO_MARKS = re.compile(r"(?:^|[_-])(?:has|have|is|no|with|without)[_-]", re.IGNORECASE)
+#: Headers that belong to an article.
+ARTICLE_HEADER = re.compile(r"(?:^|\s)(?:article|content|entry|post|story)[_-]+header(?:$|\s)", re.IGNORECASE)
 #: Pages of each layout of a host that its pages are compared with; text that is the same in so many of them is the template's.
 EXAMPLES, AGREEING = 4, 3
 #: The names of classes and ids, which tell the layouts of a host apart.
@@ -48,6 +52,11 @@ DEEPEST = 150
 SENT_CHARACTERS = 8 << 20
 
 
+def is_marked(names: str) -> bool:
+    """Whether one of the names in a class, id or role marks its element as something other than the article."""
+    return any(MARKS.search(name) and not NO_MARKS.search(name) and not ARTICLE_HEADER.search(name) for name in names.split())
+
+
 class Element:
     """An element of the page; ``parts`` holds child elements and blocks of text in page order."""
 
@@ -118,9 +127,9 @@ class TreeBuilder(HTMLParser):
         given = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden", "aria-hidden", "itemprop")}
         article = tag in ("article", "main") or given.get("role") in ("main", "article") or given.get("itemprop") == "articleBody"
         in_article = any(element.article for _, element in self.open)
-        marked = not article and tag not in ("html", "body") and any(MARKS.search(given.get(name, "")) for name in ("class", "id", "role"))
+        marked = not article and tag not in ("html", "body") and any(is_marked(given.get(name, "")) for name in ("class", "id", "role"))
         left_out = (tag in LEFT_OUT or marked or "hidden" in given or given.get("aria-hidden") == "true"
-                    or (tag == "header" and not in_article) or (article and MARKS.search(given.get("class", "")) is not None))
+                    or (tag == "header" and not in_article and not ARTICLE_HEADER.search(given.get("class", ""))) or (article and is_marked(given.get("class", ""))))
         if tag in INLINE and not left_out:
             self.open.append((tag, parent))
             return
@@ -253,8 +262,8 @@ def same_text(page: Element, other: Element) -> set[int]:
     return same
 
 
-def kept_blocks(page: Element) -> list[Block]:
-    """The page's text blocks in order: those of its articles if it has any, else all; none that are left out."""
+def text_blocks(page: Element) -> tuple[list[Block], list[Block]]:
+    """The page's text blocks in order, inside and outside its articles; none that are left out."""
     inside, outside, left = [], [], [(page, False)]
     while left:
         part, in_article = left.pop()
@@ -262,6 +271,12 @@ def kept_blocks(page: Element) -> list[Block]:
             (inside if in_article else outside).append(part)
         elif not part.left_out:
             left += [(child, in_article or part.article) for child in reversed(part.parts)]
+    return inside, outside
+
+
+def kept_blocks(page: Element) -> list[Block]:
+    """The blocks of the page's articles if it has any, else all."""
+    inside, outside = text_blocks(page)
     return inside or outside
 
 
@@ -269,17 +284,21 @@ def main_text(html: str, examples: list[str]) -> str:
     """The main text of a page, given other pages of its host; blocks are joined by line ends.
 
     An example that shares most of the page's text is a copy of it and says nothing about the template, and one with
-    another layout says nothing about text that only this layout has.
+    another layout says nothing about text that only this layout has. Text that is the same in ``AGREEING`` examples is the
+    template's; where fewer share any text with the page, all of them must agree, unless the page marks its article.
     """
     page = parse(html)
-    blocks = kept_blocks(page)
-    size, agreeing = sum(len(block.text) for block in blocks), Counter()
+    marked, outside = text_blocks(page)
+    blocks = marked or outside
+    size, agreeing, telling = sum(len(block.text) for block in blocks), Counter(), 0
     for other, texts in map(example, set(examples) - {html}):
         # Without a text in common there is nothing that an alignment could find the same.
         same = set() if texts.isdisjoint([block.text for block in blocks]) else same_text(page, other)
         if 2 * sum(len(block.text) for block in blocks if id(block) in same) < size:
             agreeing.update(same)
-    return "\n".join([block.text for block in blocks if agreeing[id(block)] < AGREEING])
+            telling += bool(same)
+    needed = AGREEING if marked else max(1, min(AGREEING, telling))
+    return "\n".join([block.text for block in blocks if agreeing[id(block)] < needed])
 
 
 def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
