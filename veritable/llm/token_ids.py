@@ -8,6 +8,10 @@ from functools import lru_cache
 
 from veritable.llm.words import LOWER_WORDS, SEPARATORS, SPACED_WORDS, UNUSUAL, WordTable
 
+#: The letters that stand for bytes in a vocabulary: printable ones for themselves, the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + at for at, byte in enumerate(sorted(set(range(0x100)) - PRINTABLE))}
+
 
 class TokenIds:
     """Gives a text's ids as little-endian unsigned 32-bit integers, as ``tokenizers`` encodes it.
@@ -31,10 +35,10 @@ class TokenIds:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def word(self, word: str) -> bytes:
-        if not word.isascii() or word.isspace():
+        if self.lower_case and not word.isascii() or word.isspace():
             return self.whole(word)
-        # Printable ASCII stands for itself in the byte alphabet of the vocabulary, and a space for this letter.
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(word.replace(" ", "\u0120"))]).tobytes()
+        letters = word if self.lower_case else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def lower_chunk(self, chunk: str) -> bytes:
         if UNUSUAL.search(chunk):
