@@ -9,7 +9,7 @@ from tests.helpers import assert_same, duck
 from veritable.reference_sql import REFERENCE_SQL
 
 PLAN_MODULES = ["profiling", "cleaning", "payments", "history", "rules", "insights", "uploads", "records",
-                "streams", "exports"]
+                "streams", "exports", "ledger"]
 
 
 def job(name):

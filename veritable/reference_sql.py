@@ -3,7 +3,7 @@
 Each statement lives beside its job in :mod:`veritable.plans`; this module only gathers them.
 """
 
-from veritable.plans import cleaning, exports, history, payments, profiling, rules, streams, uploads
+from veritable.plans import cleaning, exports, history, ledger, payments, profiling, rules, streams, uploads
 
 REFERENCE_SQL = {
     "row_duplicate_stats": profiling.DISTINCT_EMPLOYEE_ROW_COUNTS_SQL,
@@ -30,6 +30,8 @@ REFERENCE_SQL = {
     "history_by_month": history.MONTHLY_HISTORY_SQL,
     "outlier_values": rules.LEDGER_AMOUNT_FENCES_SQL,
     "exact_quantiles": rules.NUMERIC_QUARTILES_SQL,
+    "unusual_for_account": ledger.AMOUNTS_UNUSUAL_FOR_ACCOUNT_SQL,
+    "file_drift": ledger.FILE_FORMAT_DISTANCE_SQL,
     "value_patterns": rules.LEADS_VALUE_PATTERNS_SQL,
     "preview_rows": rules.FIRST_LEDGER_ROWS_SQL,
     "table_health": profiling.LEDGER_HEALTH_SQL,
