@@ -137,14 +137,22 @@ def version_changes(rows: DataFrame, versions: DataFrame) -> DataFrame:
                     (F.col("quality_score") - F.col("old_score")).alias("score_change")))
 
 
+def united_rows(rows: DataFrame) -> DataFrame:
+    """Rows with the sorted ``columns`` of their table, and their values in that order, so that tables with the same names can be united.
+
+    Tables without columns, or with a repeated name, stay out.
+    """
+    names = headers(rows).where((F.size("names") > 0) & (F.size(F.array_distinct("names")) == F.size("names")))
+    return rows.join(names, TABLE).withColumn("columns", F.array_sort("names")).withColumn(
+        "values", by_name(F.col("names"), F.col("values"), F.col("columns")))
+
+
 def united_health(rows: DataFrame) -> DataFrame:
     """Unite tables with the same set of column names, in any order, and assess each united table.
 
     ``shared_rows`` counts the distinct records that at least two of its ``files`` hold. Tables without columns, or with a repeated name, stay out.
     """
-    names = headers(rows).where((F.size("names") > 0) & (F.size(F.array_distinct("names")) == F.size("names")))
-    united = rows.join(names, TABLE).withColumn("columns", F.array_sort("names")).withColumn(
-        "values", by_name(F.col("names"), F.col("values"), F.col("columns")))
+    united = united_rows(rows)
     file = F.struct(*TABLE)
     shared = records(united).groupBy("columns", "values").agg((F.min(file) != F.max(file)).alias("shared")).groupBy("columns").agg(F.count_if("shared").alias("shared_rows"))
     files = united.where("row_number = 0").groupBy("columns").agg(F.count("*").alias("files"))
@@ -153,18 +161,21 @@ def united_health(rows: DataFrame) -> DataFrame:
         "columns", "files", "row_count", "missing_cells", "removable_duplicates", "shared_rows", "quality_score", "severity", "band")
 
 
-def payment_ledgers(rows: DataFrame) -> DataFrame:
-    """A typed ledger row for every record of every financial table, with roles chosen per table by its column names."""
+def payment_columns(rows: DataFrame) -> DataFrame:
+    """The financial tables, each with the place (from 1) of the column that fills each payment role, null where none does."""
     names = headers(rows)
     catalog = names.select(F.struct(*TABLE).alias("table_name"), F.posexplode("names").alias("ordinal", "column_name"))
     roles = detect_payment_roles(catalog).where("is_financial").groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct("role", "column_name"))).alias("roles")).select("table_name.*", "roles")
-    used = names.join(roles, TABLE).select(*TABLE, *[F.array_position("names", F.col("roles")[role]).cast("int").alias(role) for role in ROLE_TERMS])
+    return names.join(roles, TABLE).select(*TABLE, *[F.array_position("names", F.col("roles")[role]).cast("int").alias(role) for role in ROLE_TERMS])
 
+
+def payment_ledgers(rows: DataFrame) -> DataFrame:
+    """A typed ledger row for every record of every financial table, with roles chosen per table by its column names."""
     def value(role: str) -> Column:
         return F.get("values", F.col(role) - 1)
 
-    return records(rows).join(used, TABLE).select(
+    return records(rows).join(payment_columns(rows), TABLE).select(
         *TABLE, "row_number", value("client").alias("client"), value("email").alias("email"), value("invoice").alias("invoice"),
         parse_amount_text(value("amount")).alias("amount"), classify_status(value("status")).alias("payment_status"),
         parse_due_date(value("date")).alias("due_date"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veritable.operators import table_sets
+from veritable.operators import balances, table_sets, united_tables
 from veritable.operators.dataset_history import check_rows, dataset_rows
 from veritable.operators.history import decode_column_list
 from veritable.operators.snapshots import publish, published
@@ -69,6 +69,41 @@ def upload_payment_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_sets.ledger_totals(ledgers)
 
 
+def client_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total what each client has paid and still owes across the newest version of every payment file.
+
+    The run's folder gets ``ledger``, all rows of these files, and ``disputed``, the invoices that they state differently.
+    """
+    out, files = run_dir(spark, "client_balances"), _files(spark, tables_dir)
+    rows = tables_in(materialize(parsed_rows(**files), "parsed_tables"))
+    named = reduce(DataFrame.unionByName, [table.select(F.lit(name).alias("source"), "upload_id", "file_path", "modified_at") for name, table in files.items()])
+    financial = named.join(table_sets.payment_columns(rows).select("source", "upload_id"), ["source", "upload_id"], "left_semi")
+    current = table_sets.payment_ledgers(rows).join(balances.newest_files(financial), ["source", "upload_id"])
+    current.write.parquet(f"{out}/ledger")
+    ledger = spark.read.parquet(f"{out}/ledger")
+    balances.disputed_invoices(ledger).write.parquet(f"{out}/disputed")
+    return balances.client_balances(ledger)
+
+
+def master_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all files that have the same columns into one table each, without repeated or partial records.
+
+    The run's folder gets ``tables``, with a folder of JSON lines for each merged table, whose fields are its own columns.
+    """
+    united = table_sets.united_rows(tables_in(materialize(parsed_rows(**_files(spark, tables_dir)), "parsed_tables")))
+    merged = materialize(united_tables.merged_records(united), "merged_records")
+    record = F.to_json(F.map_from_arrays("columns", "values"), {"ignoreNullFields": "false"})
+    merged.select(F.sha2(F.to_json("columns"), 256).alias("table"), record.alias("record")).write.partitionBy("table").text(
+        f"{run_dir(spark, 'master_tables')}/tables")
+    return merged
+
+
+def linked_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find columns of uploaded tables whose values mostly occur in a column of another table."""
+    united = table_sets.united_rows(tables_in(materialize(parsed_rows(**_files(spark, tables_dir)), "parsed_tables")))
+    return united_tables.linked_columns(united)
+
+
 def upload_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analyse all files that the history does not know yet, publish their datasets and checks together, and read the history back.
 
