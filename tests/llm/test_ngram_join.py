@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from veritable.llm import ngram_join
@@ -85,3 +86,11 @@ def test_texts_that_share_an_id_are_judged_one_by_one(spark):
     assert kept.columns == docs.columns
     found = sorted((row.doc_id, row.text or str(row.text)) for row in kept.collect())
     assert found == [(3, "a b c d e f"), (5, "x y"), (6, "K l  m"), (8, ""), (8, "None"), (9, "q r s")]
+
+
+def test_frequent_shingles_stand_out_where_rare_ones_fill_all_counters(spark):
+    counts = np.full((ngram_join.PARTS, (1 << ngram_join.COUNTERS) // ngram_join.PARTS), 400, "<u2")
+    counts[3, 7] = 500
+    counted = spark.createDataFrame([(part, bytearray(row.tobytes())) for part, row in enumerate(counts)], "part int, counts binary")
+    table = ngram_join.levels(counted).reshape(counts.shape)
+    assert table[3, 7] > 5 and table.sum() == table[3, 7]

@@ -72,13 +72,17 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def levels(counted: DataFrame) -> np.ndarray:
-    """The frequency table: for each counter the binary logarithm of its sum. Its size is fixed."""
+    """The frequency table: for each counter the binary logarithm of what its sum has above the usual. Its size is fixed.
+
+    In a large corpus many rare shingles share each counter. Their number is much the same everywhere, so the median is
+    taken off; else it would hide all shingles that fewer sets hold.
+    """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_py(), "<u2").astype(np.int64)
-        parts = [np.log2(np.maximum(x, 1)).astype(np.uint8).tobytes() for x in sums.values()]
+        parts = [np.log2(np.maximum(x - int(np.median(x)), 1)).astype(np.uint8).tobytes() for x in sums.values()]
         yield pa.record_batch([pa.array(sums, pa.int32()), pa.array(parts, pa.binary())], ["part", "levels"])
 
     summed = counted.select("part", "counts").repartition(PARTS, "part").mapInArrow(add, "part int, levels binary").collect()
