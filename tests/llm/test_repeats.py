@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from veritable.llm import repeats
@@ -96,3 +97,25 @@ def test_all_documents_equal_brute_force(spark, sf001):
     _, spans = covered([row.text for row in docs], 400)
     rows = sorted(repeats.documents_without_repeats(spark, sf001).collect(), key=lambda row: row.doc_id)
     assert [(row.n_removed, row.n_spans) for row in rows] == [(sum(b - a for a, b in found), len(found)) for found in spans]
+
+
+def test_cutting_a_long_text_does_not_copy_it_for_each_piece():
+    class Parts:
+        """Hands over the function that would run in the tasks."""
+
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, read, schema):
+            return read
+
+    text = "".join(random.Random(5).choices("abcdefgh ", k=300_000)).encode()
+    doc = pa.StructArray.from_arrays([pa.array([1]), pa.array([0])], ["doc_id", "version"])
+    batch = pa.record_batch([doc, pa.array([0]), pa.array([text], pa.binary())], ["doc", "part", "text"])
+    usual, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        assert sum(map(len, repeats.pieces(Parts(), 400, 128)(iter([batch])))) > 1_000
+    finally:
+        pa.set_memory_pool(usual)
+    assert pool.max_memory() < 50 * len(text)
