@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from veritable.operators import duplicates as dup
-from veritable.operators import scoring
+from veritable.operators import rules, scoring
 
 NAN = float("nan")
 
@@ -114,3 +114,11 @@ def test_rows_of_one_large_set_are_spread_and_flagged(spark):
     assert got.where("in_duplicate_set").count() == 4_500
     assert [r.pos for r in got.where("in_duplicate_set and not is_repeat").collect()] == [0]
     assert got.where("not is_repeat").count() == 501
+
+
+def test_rows_of_several_files_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(rules, "GROUPED_ROWS", 10)
+    rows = [(f"f{n % 2}", f"t{n // 3}", None if n < 6 else 0.5) for n in range(60)]
+    found = rules.cross_file_duplicates(spark.createDataFrame(rows, "file string, t string, x double"), "file", ["t", "x"])
+    assert found.rdd.getNumPartitions() == 7
+    assert {tuple(row) for row in found.collect()} == {(f"t{n}", None if n < 2 else 0.5, 2, 3) for n in range(20)}

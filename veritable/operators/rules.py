@@ -17,6 +17,8 @@ from veritable.operators.profile import as_text_nan, value_counts
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 BOOLEAN_WORDS = ["true", "false"]
+#: Rows that one task groups by their whole content.
+GROUPED_ROWS = 250_000
 
 
 def _numeric_fields(df: DataFrame, columns: Sequence[str] | None) -> list[T.StructField]:
@@ -104,6 +106,10 @@ def cross_file_duplicates(df: DataFrame, file_column: str, content: Sequence[str
     """Distinct row contents found under two or more files, with file and copy counts."""
     types = {f.name: f.dataType for f in df.schema.fields}
     rows = df.select(col(file_column).alias("_file"), *[nan_as_null(c, types[c]).alias(c) for c in content])
+    # Nearly all rows differ, so adding them up where they are read would only fill memory. They are brought together first, in
+    # parts that do not grow with the table. Decimal fractions are left out, as grouping rewrites them and would shuffle again.
+    together = [c for c in content if not isinstance(types[c], (T.FloatType, T.DoubleType))] or content
+    rows = rows.repartition(df.count() // GROUPED_ROWS + 1, *[col(c) for c in together])
     grouped = rows.groupBy(*[col(c) for c in content]).agg(
         F.count_distinct("_file").cast("long").alias("files"), F.count(F.lit(1)).cast("long").alias("copies"))
     return grouped.where(F.col("files") >= 2)
