@@ -4,8 +4,10 @@ import datetime as dt
 import os
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from veritable.sources import excel
 from veritable.sources.codecs import parse_xlsx
 from veritable.sources.excel import export_excel_by_group
 from veritable.sources.writers import read_csv_back, write_csv
@@ -35,6 +37,18 @@ def test_excel_export_splits_sheets(spark):
     assert not [name for name in os.listdir(out) if name.startswith("_sheets")]
 
 
+def test_sheets_are_written_while_their_rows_arrive(tmp_path):
+    sizes = []
+
+    def batches():
+        for at in range(5):
+            sizes.append(sum(file.stat().st_size for file in tmp_path.iterdir()))
+            yield pd.DataFrame({"_run": 1, "_group_key": "g", "_sheet": 0, "t": [f"{at} {n}" for n in range(5_000)]})
+
+    (sheet,) = excel._write_sheets(str(tmp_path), ["t"])(batches())
+    assert sheet["rows"].tolist() == [25_000] and sizes[1] < sizes[2] < sizes[3] < sizes[4]
+
+
 def _insights(spark, rows):
     return spark.createDataFrame(rows, "id long, dataset_id long, confidence_score double, created_at timestamp")
 

@@ -13,8 +13,11 @@ import os
 import shutil
 import uuid
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,10 @@ from veritable.session import is_local_fs, local_path, materialize
 SHEET_ROWS = 1_048_575
 """Data rows per sheet: the format's 1,048,576-row limit minus the header row."""
 
-_GROUP, _PART, _LOCAL, _SHEET = "_group_key", "_part", "_local", "_sheet"
+READ_CELLS = 50_000
+"""Cells that a task hands on at once."""
+
+_GROUP, _PART, _LOCAL, _SHEET, _RUN = "_group_key", "_part", "_local", "_sheet", "_run"
 
 
 def _local_index(columns: list[str]):
@@ -56,18 +62,23 @@ def with_group_index(df: DataFrame, group: str) -> DataFrame:
     return joined.withColumn("_index", F.col("_offset") + F.col(_LOCAL)).drop(_PART, _LOCAL, "_offset", "_og", "_op")
 
 
+def rows_of(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tuple]:
+    """Rows one at a time, with None for missing values."""
+    for batch in batches:
+        for row in batch[columns].itertuples(index=False, name=None):
+            yield tuple(None if v is pd.NA or (isinstance(v, float) and v != v) else v for v in row)
+
+
 def _write_sheets(sheets_dir: str, header: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        from veritable.sources.codecs import _sheet_xml
-
-        pdf = pdf.sort_values("_index")
-        path = os.path.join(sheets_dir, f"{uuid.uuid4().hex}.xml")
-        rows = [[None if (isinstance(v, float) and v != v) or v is None or v is pd.NA else v for v in r]
-                for r in pdf[header].itertuples(index=False, name=None)]
-        with open(path, "w", encoding="utf-8") as fh:
-            fh.write(_sheet_xml(header, rows))
-        return pd.DataFrame({_GROUP: [pdf[_GROUP].iloc[0]], _SHEET: [int(pdf[_SHEET].iloc[0])],
-                             "rows": [len(pdf)], "part": [path]})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from veritable.sources.codecs import write_sheet
+
+        for _, rows in groupby(rows_of(batches, [_RUN, _GROUP, _SHEET, *header]), key=itemgetter(0)):
+            first = next(rows)
+            path = os.path.join(sheets_dir, f"{uuid.uuid4().hex}.xml")
+            with open(path, "wb") as fh:
+                n = write_sheet(fh, header, (row[3:] for row in chain([first], rows)))
+            yield pd.DataFrame({_GROUP: [first[1]], _SHEET: [first[2]], "rows": [n], "part": [path]})
     return run
 
 
@@ -97,10 +108,11 @@ def export_excel_by_group(df: DataFrame, group: str, out_dir: str, sheet_rows: i
     os.makedirs(sheets_dir)
     header = [f.name for f in df.schema.fields]
     indexed = with_group_index(df, group).withColumn(_SHEET, F.floor(F.col("_index") / sheet_rows).cast("int"))
-    sheets = indexed.groupBy(_GROUP, _SHEET).applyInPandas(
-        _write_sheets(sheets_dir, header), f"{_GROUP} {df.schema[group].dataType.simpleString()}, {_SHEET} int, "
-                                       "rows bigint, part string")
     group_type = df.schema[group].dataType.simpleString()
+    # Sorted by Spark, which can spill, so that a task writes a sheet of any size row by row.
+    ordered = (indexed.withColumn(_RUN, F.xxhash64(_GROUP, _SHEET)).repartition(_GROUP, _SHEET)
+               .sortWithinPartitions(_GROUP, _SHEET, "_index"))
+    sheets = ordered.mapInPandas(_write_sheets(sheets_dir, header), f"{_GROUP} {group_type}, {_SHEET} int, rows bigint, part string")
     manifest = sheets.groupBy(_GROUP).applyInPandas(
         _assemble(folder), f"{_GROUP} {group_type}, row_count bigint, sheet_count int, path string")
     stored = materialize(manifest.withColumnRenamed(_GROUP, group), "workbooks")
@@ -114,28 +126,27 @@ def _binary_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
 
 
-def _sheet_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from veritable.sources.codecs import ParseError, parse_xlsx
+def _sheet_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    from veritable.sources.codecs import ParseError, open_xlsx
 
     for batch in batches:
-        out: dict[str, list] = {"path": [], "row_number": [], "column_name": [], "value": []}
-        for path, data in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
             try:
-                header, rows = parse_xlsx(bytes(data))
+                header, rows = open_xlsx(pa.BufferReader(content.as_buffer()))
             except ParseError:
                 continue
-            for r, cells in enumerate(rows, start=1):
-                for name, value in zip(header, cells):
-                    out["path"].append(path)
-                    out["row_number"].append(r)
-                    out["column_name"].append(name)
-                    out["value"].append(value)
-        yield pd.DataFrame(out)
+            numbered = enumerate(rows, start=1)
+            while some := list(islice(numbered, max(1, READ_CELLS // max(1, len(header))))):
+                numbers = [r for r, _ in some for _ in header]
+                values = [value for _, row in some for value in row]
+                yield pa.record_batch([pa.array([path] * len(values), pa.string()), pa.array(numbers, pa.int64()),
+                                       pa.array(header * len(some), pa.string()), pa.array(values, pa.string())],
+                                      ["path", "row_number", "column_name", "value"])
 
 
 def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
     """First sheet of every workbook in a folder as cells: path, row_number, column_name, value."""
-    return _binary_files(spark, folder, glob).mapInPandas(
+    return _binary_files(spark, folder, glob).mapInArrow(
         _sheet_cells, "path string, row_number bigint, column_name string, value string")
 
 
