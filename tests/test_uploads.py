@@ -5,12 +5,13 @@ import io
 import json
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from veritable.operators.cell_profile import cell_table_health
 from veritable.operators.scoring import table_health
-from veritable.sources import codecs
+from veritable.sources import codecs, excel
 from veritable.sources import uploads as up
 
 T0 = dt.datetime(2025, 1, 1)
@@ -115,3 +116,13 @@ def test_cell_health_matches_wide_health(spark):
             a.quality_score, a.severity, a.band) == \
         (b.row_count, b.missing_cells, b.removable_duplicates, b.identical_column_pairs, b.columns_with_repeats,
          b.quality_score, b.severity, b.band)
+
+
+def test_large_sheets_are_read_in_parts():
+    rows = [[n, f"t{n}"] for n in range(60_000)]
+    content = codecs.write_xlsx(["n", "t"], [rows])
+    batch = pa.record_batch([pa.array(["a.xlsx"]), pa.array([content], pa.binary())], ["path", "content"])
+    parts = list(excel._sheet_cells(iter([batch])))
+    assert max(map(len, parts)) <= 50_000
+    cells = [(row["row_number"], row["column_name"], row["value"]) for part in parts for row in part.to_pylist()]
+    assert cells == [(n + 1, name, value) for n in range(60_000) for name, value in [("n", str(n)), ("t", f"t{n}")]]
