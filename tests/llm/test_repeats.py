@@ -92,6 +92,18 @@ def test_maximal_repeats_have_all_occurrences():
         assert found == expected
 
 
+def test_variants_of_a_passage_report_each_place_once():
+    """Made-up variants, each of which shares a longer beginning with the next: their repeats are nested as deep as there are variants."""
+    passage, n = "".join(random.Random(7).choices("abcdefgh", k=200)).encode(), 100
+    texts = [passage[: 50 + at] + b"XY"[at % 2: at % 2 + 1] * (150 - at) for at in range(n)]
+    doc = pa.StructArray.from_arrays([pa.array(range(n)), pa.array([0] * n)], ["doc_id", "version"])
+    table = pa.table({"doc": doc, "copies": [1] * n, "first": [0] * n, "windows": pa.array([161] * n, pa.int32()), "text": pa.array(texts, pa.binary())})
+    found = repeats.repeats_among(table, 40).to_pylist()
+    places = {(row["doc"]["doc_id"], row["start"]): row["length"] for row in found}
+    assert len(found) == len(places)
+    assert [places[at, 0] for at in range(n)] == [min(50 + at, 50 + n - 2) for at in range(n)]
+
+
 def test_all_documents_equal_brute_force(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect()
     _, spans = covered([row.text for row in docs], 400)
