@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from veritable.llm import bpe, packing, token_store
+from veritable.llm.token_ids import TokenIds
 from veritable.session import run_dir
 
 # Made-up texts for the test: mixed scripts, odd white space, special strings.
@@ -136,3 +137,10 @@ def test_empty_tables(spark, docs, lower_file, byte_file):
     assert packing.packed(none).count() == 0
     token_store.write_tokens(none, byte_file, 0, path)
     assert token_store.read_tokens(spark, path).count() == 0
+
+
+def test_plain_words_are_remembered_once(byte_file):
+    encoder, text = TokenIds(byte_file, lower_case=False), "Alpha beta, gamma. beta gamma_ Delta' delta5 don't"
+    ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+    assert ids == library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    assert not {" beta", " gamma", " delta"} & set(encoder.words)

@@ -11,6 +11,7 @@ from veritable.llm.words import LOWER_WORDS, SEPARATORS, SPACED_WORDS, UNUSUAL,
 #: The letters that stand for bytes in a vocabulary: printable ones for themselves, the others from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {byte: 0x100 + at for at, byte in enumerate(sorted(set(range(0x100)) - PRINTABLE))}
+SPACE = chr(BYTE_LETTERS[0x20])
 
 
 class TokenIds:
@@ -37,7 +38,10 @@ class TokenIds:
     def word(self, word: str) -> bytes:
         if self.lower_case and not word.isascii() or word.isspace():
             return self.whole(word)
-        letters = word if self.lower_case else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return self.letters(word if self.lower_case else word.encode().decode("latin-1").translate(BYTE_LETTERS))
+
+    def letters(self, letters: str) -> bytes:
+        """The ids of one word, given in the letters of the vocabulary."""
         return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
 
     def lower_chunk(self, chunk: str) -> bytes:
@@ -46,6 +50,12 @@ class TokenIds:
         return b"".join(map(self.words.__getitem__, LOWER_WORDS.findall(chunk.lower())))
 
     def spaced_chunk(self, chunk: str) -> bytes:
+        # Most new chunks are a plain word, alone or before one other sign; these need no cutting, and no place among the words.
+        if chunk.isascii():
+            if chunk.isalpha():
+                return self.letters(SPACE + chunk)
+            if chunk[:-1].isalpha():
+                return self.chunks[chunk[:-1]] + self.words[chunk[-1]]
         return b"".join(map(self.words.__getitem__, SPACED_WORDS.findall(" " + chunk)))
 
     def encode(self, text: str) -> bytes:
